@@ -1,4 +1,4 @@
-"""Each report job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job with reference SQL against that SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,20 +6,30 @@ import importlib.resources
 
 import pytest
 
-from churnlens.plans import reports
+from churnlens.plans import quality, reports
 
 from .compare import assert_same_rows
 from .conftest import duck_views
 
 SQL_DIR = importlib.resources.files("churnlens.plans") / "sql"
-REPORT_SQL = sorted(p.name[:-4] for p in SQL_DIR.iterdir() if p.name.endswith(".sql") and hasattr(reports, p.name[:-4]))
+JOB_MODULES = (reports, quality)
+
+
+def _job(name):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    return None
+
+
+REPORT_SQL = sorted(p.name[:-4] for p in SQL_DIR.iterdir() if p.name.endswith(".sql") and _job(p.name[:-4]))
 
 
 @pytest.mark.parametrize("name", REPORT_SQL)
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_report_matches_sql(spark, name, tables, request):
     location = request.getfixturevalue(tables)
-    result = getattr(reports, name)(spark, location)
+    result = _job(name)(spark, location)
     columns = result.columns
     got = result.collect()
     con = duck_views(location)
