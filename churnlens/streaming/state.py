@@ -1,0 +1,139 @@
+"""Partitioned state tables kept up to date from the order feed.
+
+Plain Parquet has no MERGE, so each table is partitioned by a value derived
+from the row (a block of order ids, an order month, a block of customer
+ids) and an update rewrites only the partitions it touches, with Spark's
+dynamic partition overwrite. The rows for those partitions are staged in
+the shared work folder first, so the rewrite never reads the files it
+replaces. Every rewritten partition also keeps one marker row with a NULL
+key, so a partition that loses all of its orders is still replaced.
+
+All updates are idempotent: applying the same batch twice yields the same
+tables, which is what makes stream restarts safe.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from churnlens.functions.current import latest_per_key
+from churnlens.session import fresh_work_path, materialize
+
+PART = "part"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by ``part``, a function of each row."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, part: Callable[[], Column]):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = key
+        self.part = part
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def read_all(self) -> DataFrame:
+        """Stored rows including markers, with ``part``."""
+        if not self.exists():
+            return self.spark.createDataFrame([], StructType(self.schema.fields + [StructField(PART, LongType())]))
+        return self.spark.read.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """Stored rows, without markers and without ``part``."""
+        return self.read_all().where(F.col(self.key).isNotNull()).drop(PART)
+
+    def in_parts(self, parts: Sequence[int]) -> DataFrame:
+        return self.read_all().where(F.col(PART).isin(list(parts)))
+
+    def replace_parts(self, rows: DataFrame, parts: Sequence[int]) -> None:
+        """Make ``rows`` (with ``part``) the whole content of ``parts``."""
+        if not parts:
+            return
+        markers = self.spark.createDataFrame([(int(p),) for p in parts], f"{PART} long")
+        for field in self.schema.fields:
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+        content = rows.select(*self.schema.fieldNames(), PART).unionByName(
+            markers.select(*self.schema.fieldNames(), PART)
+        )
+        staged = materialize(content, fresh_work_path(self.spark, "staged"))
+        (
+            staged.repartition(PART)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PART)
+            .parquet(self.path)
+        )
+
+
+def _parts_of(df: DataFrame) -> list[int]:
+    return sorted(r[PART] for r in df.select(PART).where(F.col(PART).isNotNull()).distinct().collect())
+
+
+def upsert_latest(
+    table: PartitionedTable,
+    batch: DataFrame,
+    version: str = "ingested_at",
+    before_commit: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Apply ``batch`` to a table of current versions; return what changed.
+
+    Per key the row with the latest ``version`` wins, whether it is stored or
+    arrives now; an older version arriving late never replaces a newer one,
+    and a repeated delivery changes nothing. Returns one row per changed key
+    with the new version's columns and the replaced version's columns
+    prefixed ``old_`` (NULL for a new key). ``before_commit`` receives the
+    changes before the table itself is rewritten, so tables derived from the
+    changes are updated first and a replay after a failure sees the same
+    changes again.
+    """
+    key = table.key
+    columns = table.schema.fieldNames()
+    incoming = latest_per_key(batch.select(*columns), [key], [F.col(version).desc()]).withColumn(PART, table.part())
+    incoming = materialize(incoming, fresh_work_path(table.spark, "incoming"))
+    parts = _parts_of(incoming)
+    old = table.in_parts(parts).where(F.col(key).isNotNull()).join(incoming.select(key), key, "left_semi")
+    old_cols = [F.col(c).alias(f"old_{c}") for c in columns]
+    changes = (
+        incoming.alias("n")
+        .join(old.select(key, *old_cols).alias("o"), key, "left")
+        .where(F.col(f"old_{version}").isNull() | (F.col(version) > F.col(f"old_{version}")))
+        .drop(PART)
+    )
+    changes = materialize(changes, fresh_work_path(table.spark, "changes"))
+    if before_commit is not None:
+        before_commit(changes)
+    stored = table.in_parts(parts).where(F.col(key).isNotNull())
+    merged = latest_per_key(stored.unionByName(incoming), [key], [F.col(version).desc()])
+    table.replace_parts(merged, parts)
+    return changes
+
+
+def apply_changes(copy: PartitionedTable, changes: DataFrame) -> list[int]:
+    """Move changed rows within a copy partitioned differently; return the touched parts.
+
+    The replaced versions are removed from the parts they were in and the new
+    versions added to theirs. Idempotent for a given set of changes.
+    """
+    key = copy.key
+    columns = copy.schema.fieldNames()
+    new_rows = changes.select(*columns).withColumn(PART, copy.part())
+    old_rows = changes.where(F.col(f"old_{key}").isNotNull()).select(
+        *[F.col(f"old_{c}").alias(c) for c in columns]
+    ).withColumn(PART, copy.part())
+    parts = sorted(set(_parts_of(new_rows)) | set(_parts_of(old_rows)))
+    kept = copy.in_parts(parts).where(F.col(key).isNotNull()).join(changes.select(key), key, "left_anti")
+    copy.replace_parts(kept.unionByName(new_rows.select(*kept.columns)), parts)
+    return parts

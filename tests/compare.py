@@ -24,7 +24,7 @@ def _close(a, b, tol):
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
-        if math.isnan(a) and math.isnan(b):
+        if a == b or (math.isnan(a) and math.isnan(b)):
             return True
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     return a == b
