@@ -7,7 +7,6 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -38,7 +37,6 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="churnlens-tests-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
