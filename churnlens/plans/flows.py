@@ -6,9 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import churn_reports, customer_reports, sales_reports
+from pyspark.sql import functions as F
+
+from churnlens.operators import churn_reports, customer_reports, generate, quality, sales_reports
 from churnlens.plans.context import DEFAULT_AS_OF, ShopContext
 from churnlens.session import fresh_work_path, materialize
+from churnlens.sources.schemas import SCHEMAS
+from churnlens.sources.tables import table_path
+from churnlens.sources.writers import conform
 
 
 def run_business_reports(
@@ -53,3 +58,36 @@ def run_business_reports(
         path = f"{output}/{name}"
         rows.append((name, path, materialize(build(), path).count()))
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
+
+
+def generate_demo_dataset(
+    spark: SparkSession,
+    location: str,
+    seed: int = 42,
+    as_of: dt.date = DEFAULT_AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Generate a seeded demo shop as large as the shop under ``location`` and validate it.
+
+    Sizes follow the location's distinct customers and catalog; the tables
+    are written under ``output`` with their declared schemas, then checked
+    against the row rules and relationships. Returns per table: rows, rule
+    violations and orphan rows (both 0 for a valid data set).
+    """
+    ctx = ShopContext(spark, location, as_of)
+    n_customers = ctx.tables.customers.select("customer_id").distinct().count()
+    n_products = ctx.tables.products.count()
+    output = output or fresh_work_path(spark, "demo-shop")
+    tables = {}
+    for name, df in generate.generate_dataset(spark, n_customers, seed, as_of, n_products=n_products).items():
+        tables[name] = materialize(conform(df, SCHEMAS[name]), table_path(output, name))
+    violations = {
+        r["table_name"]: r["v"]
+        for r in quality.check_row_rules(tables).groupBy("table_name").agg(F.sum("violations").alias("v")).collect()
+    }
+    orphans = {}
+    for r in quality.check_foreign_keys({**tables, "churn_predictions": tables["customers"].limit(0)}).collect():
+        child = r["child"].split(".")[0]
+        orphans[child] = orphans.get(child, 0) + r["orphan_rows"]
+    rows = [(name, df.count(), int(violations.get(name, 0)), int(orphans.get(name, 0))) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, rule_violations bigint, orphan_rows bigint")
