@@ -31,13 +31,18 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
-    """Customers once per customer_id; rows repeating an id are copies."""
-    return customers.dropDuplicates(["customer_id"])
+    """Customers once per customer_id.
+
+    Rows repeating an id are exact copies, so dropping repeated rows keeps one
+    per id; Spark does it with a hash aggregation that removes copies on the
+    map side, without the sort a per-key ``first`` would need.
+    """
+    return customers.distinct()
 
 
 def unique_lines(order_lines: DataFrame) -> DataFrame:
-    """Order lines once per order_item_id; rows repeating an id are copies."""
-    return order_lines.dropDuplicates(["order_item_id"])
+    """Order lines once per order_item_id; rows repeating an id are exact copies."""
+    return order_lines.distinct()
 
 
 def current_predictions(churn_predictions: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def top_percent_customers(customers: DataFrame, totals: DataFrame, fraction: flo
         "total_spent",
         "total_orders",
         money_ratio(F.col("total_spent"), F.col("total_orders")).alias("avg_order_value"),
-    )
+    ).persist()
     n = rows.count()
     if n == 0:
         return rows
@@ -173,7 +173,7 @@ def customer_revenue_ranking(customers: DataFrame, totals: DataFrame, k: int = 2
     """
     rows = buyers(customers, totals).select(
         "customer_id", "name", "city", round_money(F.col("total_spent")).alias("total_spent"), "total_orders"
-    )
+    ).persist()
     n = rows.count()
     top = rows.orderBy(F.col("total_spent").desc_nulls_first(), "customer_id").limit(k)
     order = Window.orderBy(F.col("total_spent").desc_nulls_first(), "customer_id")
