@@ -74,6 +74,41 @@ def _sums(rows: DataFrame, beta: np.ndarray, c: float) -> tuple[float, np.ndarra
     return float(flat[0]), flat[1 : 1 + d], flat[1 + d :].reshape(d, d)
 
 
+def _local_newton(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, iterations: int = 100) -> np.ndarray:
+    """Newton's method on rows held locally; used only to pick a starting point."""
+    n, d = x.shape
+    xa = np.hstack([x, np.ones((n, 1))])
+    penalty = np.ones(d + 1)
+    penalty[-1] = 0.0
+    beta = np.zeros(d + 1)
+    for _ in range(iterations):
+        p = 0.5 * (1.0 + np.tanh(0.5 * (xa @ beta)))
+        grad = c * xa.T @ (w * (p - y)) + penalty * beta
+        hess = c * (xa * (w * p * (1.0 - p))[:, None]).T @ xa + np.diag(penalty) + np.diag(np.full(d + 1, 1e-12))
+        step = np.linalg.solve(hess, grad)
+        beta = beta - step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    return beta
+
+
+def _warm_start(rows: DataFrame, c: float, sample_rows: int, seed: int) -> np.ndarray | None:
+    """Coefficients fitted locally on a sample of at most about ``sample_rows`` rows.
+
+    The sample's loss is scaled by 1 / fraction, so its optimum approximates
+    the full objective's; the distributed iterations then finish exactly.
+    """
+    n = rows.count()
+    if n == 0:
+        return None
+    fraction = min(1.0, sample_rows / n)
+    sample = (rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows).toPandas()
+    if len(sample) == 0:
+        return None
+    x = np.stack(sample["x"].to_numpy()).astype(float)
+    return _local_newton(x, sample["y"].to_numpy(float), sample["w"].to_numpy(float), c / fraction)
+
+
 def newton_l2_logistic(
     df: DataFrame,
     features: str = "features",
@@ -82,19 +117,28 @@ def newton_l2_logistic(
     c: float = 1.0,
     max_iter: int = 1000,
     tol: float = 1e-10,
+    warm_start_rows: int = 10_000,
+    seed: int = 42,
 ) -> NewtonResult:
     """Minimise 0.5 |w|^2 + C * sum(weight * log-loss) by damped Newton steps.
 
     ``df`` holds a vector column ``features``, a 0/1 ``label`` and a row
-    ``weight``; cache it, since every step reads it. Converged when the
-    largest step is below ``tol`` relative to the coefficients.
+    ``weight``. The iterations start from a fit on a bounded sample
+    (``warm_start_rows``; 0 starts from zero) and then run over all rows,
+    which stay cached for the passes. Converged when the largest step is
+    below ``tol`` relative to the coefficients. The starting point changes
+    only the number of passes, not the optimum.
     """
     rows = df.select(
         vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w")
-    )
+    ).persist()
     first = rows.select(F.size("x").alias("d")).first()
     d = (first["d"] if first else 0) + 1
     beta = np.zeros(d)
+    if warm_start_rows > 0:
+        start = _warm_start(rows, c, warm_start_rows, seed)
+        if start is not None and start.shape == beta.shape and np.all(np.isfinite(start)):
+            beta = start
     penalty = np.ones(d)
     penalty[-1] = 0.0
     obj, g, h = _sums(rows, beta, c)
@@ -118,6 +162,7 @@ def newton_l2_logistic(
         if moved <= tol * max(1.0, float(np.max(np.abs(beta)))):
             converged = True
             break
+    rows.unpersist()
     return NewtonResult(beta[:-1].copy(), float(beta[-1]), iterations, converged, obj)
 
 

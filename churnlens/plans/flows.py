@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +18,20 @@ from churnlens.sources.writers import conform
 
 
 def run_business_reports(
-    spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    output: str | None = None,
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Run the eighteen business reports and write each to its own folder under ``output``.
 
     The current orders, per-customer totals, customer profile and current
     scores are written once to ``output`` and every report reads those
     copies, so the raw extracts are deduplicated and aggregated a single
-    time. Returns (report, path, rows) per report.
+    time. The reports are independent, so up to ``concurrent_jobs`` of them
+    are submitted to the cluster at once. Returns (report, path, rows) per
+    report.
     """
     output = output or fresh_work_path(spark, "business-reports")
     ctx = ShopContext(spark, location, as_of)
@@ -53,10 +60,14 @@ def run_business_reports(
         "revenue_at_risk": lambda: churn_reports.revenue_at_risk(profile, scores),
         "retention_priority_list": lambda: churn_reports.retention_priority_list(profile, scores),
     }
-    rows = []
-    for name, build in reports.items():
+
+    def write(item):
+        name, build = item
         path = f"{output}/{name}"
-        rows.append((name, path, materialize(build(), path).count()))
+        return name, path, materialize(build(), path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        rows = list(pool.map(write, reports.items()))
     return spark.createDataFrame(rows, "report string, path string, rows bigint")
 
 
