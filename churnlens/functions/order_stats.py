@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 20_000
-DEFAULT_MAX_BAND = 100_000
+DEFAULT_MAX_BAND = 20_000
 
 
 @dataclass

@@ -266,22 +266,27 @@ def churn_rate_backtest(
 ) -> DataFrame:
     """Churn as it stood at each month end, from the orders known by then.
 
-    Each delivered version of an order is current from the day it arrived
-    until the next version arrived; it is expanded only over the month ends
-    inside that interval, and per (customer, month end) only the latest
-    order date survives the map-side aggregation.
+    A delivered version of an order is known from the first month end on or
+    after its arrival day. Per (order, that month end) only the latest
+    version matters, so versions are first reduced to one row per order and
+    month end with a partial aggregation (a re-sent order never piles up in
+    one task); each remaining version is current from its month end until
+    the next one, and is expanded only over the month ends in between. Per
+    (customer, month end) only the latest order date survives the map-side
+    aggregation.
     """
     ends = _month_ends(start, end)
     spark = shop_orders.sparkSession
     month_ends = spark.createDataFrame([(d,) for d in ends], "as_of date")
-    arrived = F.to_date("ingested_at")
-    versions = (
-        shop_orders.dropDuplicates(["order_id", "ingested_at"])
-        .withColumn("valid_from", arrived)
-        .withColumn(
-            "valid_to",
-            F.lead(arrived).over(Window.partitionBy("order_id").orderBy("ingested_at")),
-        )
+    known_from = F.greatest(F.last_day(F.to_date("ingested_at")), F.lit(start))
+    latest = (
+        shop_orders.where(F.last_day(F.to_date("ingested_at")) <= F.lit(end))
+        .groupBy("order_id", known_from.alias("valid_from"))
+        .agg(F.max(F.struct("ingested_at", "customer_id", "order_date")).alias("v"))
+        .select("order_id", "valid_from", "v.customer_id", "v.order_date")
+    )
+    versions = latest.withColumn(
+        "valid_to", F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("valid_from"))
     )
     ends_array = F.array(*[F.lit(d) for d in ends])
     known = versions.select(
