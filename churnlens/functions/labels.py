@@ -94,3 +94,29 @@ def ticket_band(tickets: Column) -> Column:
         .when(tickets <= 5, "3-5")
         .otherwise("6+")
     )
+
+
+# Canonical payment methods by their stored spelling with case and white space removed.
+PAYMENT_SPELLINGS = {"upi": "UPI", "card": "Card", "netbanking": "NetBanking", "cod": "COD"}
+
+
+def canonical_payment_method(method: Column) -> Column:
+    """One of UPI, Card, NetBanking, COD; 'Unknown' for NULL or blank, 'Other' otherwise."""
+    folded = F.lower(F.regexp_replace(method, r"\s+", ""))
+    expr = F.when(method.isNull() | (folded == ""), "Unknown")
+    for spelling, canonical in PAYMENT_SPELLINGS.items():
+        expr = expr.when(folded == spelling, canonical)
+    return expr.otherwise("Other")
+
+
+def cadence_band(orders: Column, span_days: Column) -> Column:
+    """Band of a buyer's mean days between orders, span / (orders - 1), compared exactly."""
+    gaps = orders - F.lit(1)
+    return (
+        F.when(orders <= 1, "single order")
+        .when(span_days <= gaps * 7, "0-7 days")
+        .when(span_days <= gaps * 30, "8-30 days")
+        .when(span_days <= gaps * 90, "31-90 days")
+        .when(span_days <= gaps * 180, "91-180 days")
+        .otherwise("over 180 days")
+    )

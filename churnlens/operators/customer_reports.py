@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.current import unique_customers
-from churnlens.functions.labels import age_group, frequency_segment, month_label, month_start
+from churnlens.functions.labels import age_group, cadence_band, frequency_segment, month_label, month_start
 from churnlens.functions.numeric import (
     MONEY_TOTAL,
     count_ratio,
@@ -328,6 +328,24 @@ def churn_rate_backtest(
     )
 
 
+def purchase_cadence(totals: DataFrame) -> DataFrame:
+    """How often buyers reorder: buyers per band of mean days between orders.
+
+    A buyer's mean gap is (last - first order date) / (orders - 1), which
+    needs only the per-customer totals, not a per-customer window over all
+    orders. Shows how the churn horizon compares with usual reorder gaps.
+    """
+    span = F.datediff(F.col("last_order_date"), F.col("first_order_date"))
+    gap = F.when(F.col("total_orders") > 1, span / (F.col("total_orders") - F.lit(1)))
+    grouped = totals.groupBy(cadence_band(F.col("total_orders"), span).alias("cadence_band")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum("total_orders").cast("bigint").alias("orders"),
+        F.avg(gap.cast("double")).alias("avg_gap_days"),
+        F.min(F.coalesce(gap, F.lit(-1.0))).alias("_first"),
+    )
+    return grouped.orderBy("_first").drop("_first")
+
+
 def _month_ends(start: dt.date, end: dt.date) -> list[dt.date]:
     out = []
     year, month = start.year, start.month

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.labels import delay_band, month_label, month_start
+from churnlens.functions.labels import canonical_payment_method, delay_band, month_label, month_start
 from churnlens.functions.numeric import (
     LINE_TOTAL,
     MONEY_TOTAL,
@@ -188,3 +188,26 @@ def late_arrival_report(shop_orders: DataFrame) -> DataFrame:
         "max_delay_days",
         "smallest",
     ).orderBy("smallest").drop("smallest")
+
+
+def canonical_payment_mix(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per canonical payment method, folding stored spellings.
+
+    'upi', ' Card' and 'Net Banking' count as UPI, Card and NetBanking;
+    NULL or blank is 'Unknown' and any other value 'Other'. ``spellings``
+    counts the distinct stored values folded into each method.
+    """
+    grouped = orders.groupBy(canonical_payment_method(F.col("payment_method")).alias("payment_method")).agg(
+        F.countDistinct(F.col("payment_method")).alias("spellings"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("order_value").cast(MONEY_TOTAL).alias("revenue"),
+    )
+    everyone = Window.partitionBy()
+    return grouped.select(
+        "payment_method",
+        "spellings",
+        "total_orders",
+        round_money(F.col("revenue")).alias("total_revenue"),
+        percent(F.col("total_orders"), F.sum("total_orders").over(everyone)).alias("pct_of_orders"),
+        money_percent(F.col("revenue"), F.sum("revenue").over(everyone)).alias("pct_of_revenue"),
+    ).orderBy(F.col("total_orders").desc(), "payment_method")

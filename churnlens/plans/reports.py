@@ -107,6 +107,16 @@ def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
     return sales_reports.late_arrival_report(ShopContext(spark, location).tables.shop_orders)
 
 
+def canonical_payment_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Orders and revenue per canonical payment method, folding stored spellings."""
+    return sales_reports.canonical_payment_mix(ShopContext(spark, location).orders)
+
+
+def purchase_cadence(spark: SparkSession, location: str) -> DataFrame:
+    """Buyers per band of mean days between their orders."""
+    return customer_reports.purchase_cadence(ShopContext(spark, location).totals)
+
+
 # Reports over current churn scores.
 
 

@@ -1,4 +1,4 @@
-"""Each job with reference SQL against that SQL, run by DuckDB over the same tables."""
+"""Each job that has expected-result SQL, compared with that SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
