@@ -79,3 +79,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path``, which the caller created earlier in the same run.
+
+    Only for scratch copies a job made itself (never for paths that came
+    from arguments, settings or the data).
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

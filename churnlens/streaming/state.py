@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from churnlens.functions.current import latest_per_key
-from churnlens.session import fresh_work_path, materialize
+from churnlens.session import fresh_work_path, materialize, remove_own_path
 
 PART = "part"
 
@@ -68,7 +68,8 @@ class PartitionedTable:
         content = rows.select(*self.schema.fieldNames(), PART).unionByName(
             markers.select(*self.schema.fieldNames(), PART)
         )
-        staged = materialize(content, fresh_work_path(self.spark, "staged"))
+        staging = fresh_work_path(self.spark, "staged")
+        staged = materialize(content, staging)
         (
             staged.repartition(PART)
             .write.mode("overwrite")
@@ -76,6 +77,7 @@ class PartitionedTable:
             .partitionBy(PART)
             .parquet(self.path)
         )
+        remove_own_path(self.spark, staging)
 
 
 def _parts_of(df: DataFrame) -> list[int]:
