@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 20_000
 DEFAULT_MAX_BAND = 20_000
+DEFAULT_MAX_COLLECT = 1_000_000
 
 
 @dataclass
@@ -54,6 +55,7 @@ def order_statistics(
     accuracy: int = DEFAULT_ACCURACY,
     max_band: int = DEFAULT_MAX_BAND,
     max_rounds: int = 8,
+    max_collect: int = DEFAULT_MAX_COLLECT,
 ) -> list[object]:
     """Exact values at 0-based ascending ranks.
 
@@ -62,8 +64,9 @@ def order_statistics(
     ``rank`` in ascending order (ties repeat a value), or None when the rank
     is outside the population. All requests are served by the same passes.
     Every pass is a single distributed aggregation; only bracket bounds,
-    counts and, at the end, bands of at most ``max_band`` values reach the
-    driver.
+    counts and, at the end, the values inside the brackets reach the driver:
+    brackets are narrowed until they hold at most ``max_collect`` values
+    together, each bracket being cut below ``max_band`` values if needed.
     """
     targets = [_Target(value=v, rank=int(r)) for v, r in requests]
     if not targets:
@@ -74,8 +77,10 @@ def order_statistics(
         if t.rank < 0 or t.rank >= t.size:
             t.done = True
     for _ in range(max_rounds):
-        large = [t for t in targets if not t.done and t.size > max_band]
-        if not large:
+        pending = [t for t in targets if not t.done]
+        collected = sum({_band_key(t): t.size for t in pending}.values())
+        large = [t for t in pending if t.size > max_band]
+        if collected <= max_collect or not large:
             break
         _narrow(df, large, accuracy)
     _finish(df, [t for t in targets if not t.done])
@@ -118,13 +123,16 @@ def _narrow(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
         t.size = new_le - below_add
 
 
+def _band_key(t: _Target) -> tuple:
+    return (str(t.value), repr(t.lo), repr(t.hi))
+
+
 def _finish(df: DataFrame, targets: list[_Target]) -> None:
     if not targets:
         return
     bands: dict[tuple, list[_Target]] = {}
     for t in targets:
-        key = (str(t.value), repr(t.lo), repr(t.hi))
-        bands.setdefault(key, []).append(t)
+        bands.setdefault(_band_key(t), []).append(t)
     groups = list(bands.values())
     cols = [F.when(g[0].in_band(), g[0].value).alias(f"b{i}") for i, g in enumerate(groups)]
     any_band = None

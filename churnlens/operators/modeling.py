@@ -129,18 +129,19 @@ def stratified_split(
     classes = sorted(c for c in quotas if quotas[c] > 0)
     cutoffs = order_statistics(df, [(F.when(F.col(label) == c, h), quotas[c] - 1) for c in classes])
     cut = dict(zip(classes, cutoffs))
-    below = df.agg(
-        *[F.count_if((F.col(label) == c) & (h < F.lit(cut[c]))).alias(f"b{i}") for i, c in enumerate(classes)]
-    ).first() if classes else []
+    stats = df.agg(
+        *[F.count_if((F.col(label) == c) & (h < F.lit(cut[c]))).alias(f"b{i}") for i, c in enumerate(classes)],
+        *[F.count_if((F.col(label) == c) & (h == F.lit(cut[c]))).alias(f"t{i}") for i, c in enumerate(classes)],
+    ).first() if classes else None
     is_test = F.lit(False)
     for i, c in enumerate(classes):
-        need = quotas[c] - int(below[i])
-        tied = [
-            r[key]
-            for r in df.where((F.col(label) == c) & (h == F.lit(cut[c]))).select(key).orderBy(key).limit(need).collect()
-        ]
-        in_class = (F.col(label) == c) & ((h < F.lit(cut[c])) | ((h == F.lit(cut[c])) & F.col(key).isin(tied)))
-        is_test = is_test | in_class
+        need = quotas[c] - int(stats[f"b{i}"])
+        at_cut = (F.col(label) == c) & (h == F.lit(cut[c]))
+        if int(stats[f"t{i}"]) > need:
+            # Distinct keys sharing the cut-off hash: take the smallest keys.
+            tied = [r[key] for r in df.where(at_cut).select(key).orderBy(key).limit(need).collect()]
+            at_cut = at_cut & F.col(key).isin(tied)
+        is_test = is_test | ((F.col(label) == c) & (h < F.lit(cut[c]))) | at_cut
     return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 

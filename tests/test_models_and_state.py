@@ -31,7 +31,7 @@ def test_order_statistics_match_sorting(spark):
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(5)
     present = sorted(v for v in values if v is not None)
     ranks = [0, 1, len(present) // 3, len(present) - 1, len(present)]
-    got = order_statistics(df, [(F.col("v"), r) for r in ranks], accuracy=50, max_band=100)
+    got = order_statistics(df, [(F.col("v"), r) for r in ranks], accuracy=50, max_band=100, max_collect=200)
     assert got == [present[r] if r < len(present) else None for r in ranks]
 
 
