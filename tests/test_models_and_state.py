@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.order_stats import nth_largest, order_statistics, running_totals
 from churnlens.operators import evaluation, modeling
-from churnlens.operators.logistic import LogisticModel
+from churnlens.operators.logistic import LogisticModel, newton_l2_logistic
 from churnlens.session import fresh_work_path
 from churnlens.sources.schemas import SHOP_ORDERS
 from churnlens.sources.writers import ModelRun, log_model_run, save_predictions
@@ -177,6 +177,9 @@ def test_newton_fit_matches_numpy_and_survives_save(spark):
     local = model.encoding.transform(rows).select(vector_to_array("features").alias("x"), "churn", "weight").toPandas()
     beta = numpy_newton(np.array(local.x.tolist()), local.churn.to_numpy(float), local.weight.to_numpy(float))
     assert np.allclose(np.r_[model.coefficients, model.intercept], beta, atol=1e-7, rtol=1e-7)
+    cold = newton_l2_logistic(model.encoding.transform(rows), warm_start_rows=0)
+    assert cold.converged and cold.iterations > 1
+    assert np.allclose(np.r_[cold.coefficients, cold.intercept], beta, atol=1e-7, rtol=1e-7)
     path = fresh_work_path(spark, "model-test")
     model.save(path)
     loaded = LogisticModel.load(spark, path)
