@@ -346,6 +346,44 @@ def purchase_cadence(totals: DataFrame) -> DataFrame:
     return grouped.orderBy("_first").drop("_first")
 
 
+def town_key(city):
+    """City folded for grouping: runs of white space collapsed, trimmed, compared
+    without case or accents (composed and decomposed accents alike)."""
+    return F.collate(F.trim(F.regexp_replace(city, r"\s+", " ")), "UNICODE_CI_AI")
+
+
+def revenue_by_town(profile: DataFrame) -> DataFrame:
+    """Customers, buyers, orders and revenue per town, folding city spellings.
+
+    'Zürich', ' zurich ' and a decomposed 'Zu\u0308rich' are one town. The
+    town is named by its most common stored spelling (the smallest on a
+    tie) with white space tidied, and ``spellings`` counts the stored
+    variants folded into it. Customers without a city form one NULL town.
+    """
+    per_spelling = profile.groupBy(town_key(F.col("city")).alias("k"), F.col("city")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("total_orders") > 0).alias("buyers"),
+        F.sum("total_orders").alias("orders"),
+        F.sum(F.when(F.col("valued_orders") > 0, F.col("total_spent"))).cast(MONEY_TOTAL).alias("revenue"),
+    )
+    grouped = per_spelling.groupBy("k").agg(
+        F.count("city").alias("spellings"),
+        F.sum("customers").alias("customers"),
+        F.sum("buyers").alias("buyers"),
+        F.sum("orders").cast("bigint").alias("total_orders"),
+        F.sum("revenue").cast(MONEY_TOTAL).alias("total_revenue"),
+        F.min(F.struct((F.lit(0) - F.col("customers")).alias("rank"), F.col("city").alias("city"))).alias("_name"),
+    )
+    return grouped.select(
+        F.trim(F.regexp_replace(F.col("_name.city"), r"\s+", " ")).alias("town"),
+        "spellings",
+        F.col("customers").cast("bigint").alias("customers"),
+        F.col("buyers").cast("bigint").alias("buyers"),
+        "total_orders",
+        "total_revenue",
+    ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("town").asc_nulls_last())
+
+
 def _month_ends(start: dt.date, end: dt.date) -> list[dt.date]:
     out = []
     year, month = start.year, start.month

@@ -117,6 +117,11 @@ def purchase_cadence(spark: SparkSession, location: str) -> DataFrame:
     return customer_reports.purchase_cadence(ShopContext(spark, location).totals)
 
 
+def revenue_by_town(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers, buyers, orders and revenue per town, folding case, accent and space variants of city names."""
+    return customer_reports.revenue_by_town(ShopContext(spark, location, as_of).profile)
+
+
 # Reports over current churn scores.
 
 
