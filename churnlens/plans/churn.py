@@ -51,10 +51,6 @@ class Split:
     def training_samples(self) -> int:
         return sum(n for n, _ in self.weights.values())
 
-    @property
-    def sum_of_weights(self) -> float:
-        return sum(n * w for n, w in self.weights.values())
-
 
 def make_split(features: DataFrame, test_size: float = 0.3, seed: int = 42) -> Split:
     split = modeling.stratified_split(features, test_size=test_size, seed=seed).cache()
