@@ -9,6 +9,7 @@ the raw extracts.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -227,14 +228,18 @@ def train_decision_tree(spark: SparkSession, location: str, as_of: dt.date = DEF
 
 
 def compare_models(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Logistic regression, random forest and decision tree on one split, ranked by held-out accuracy."""
+    """Logistic regression, random forest and decision tree on one split, ranked by held-out accuracy.
+
+    The three fits read the same cached training rows and run as concurrent jobs.
+    """
     split = make_split(_features(spark, location, as_of))
-    models = {
-        LOGISTIC: _fit_logistic(split),
-        FOREST: modeling.fit_classifier(split.train, modeling.random_forest()),
-        TREE: modeling.fit_classifier(split.train, modeling.decision_tree()),
+    fits = {
+        LOGISTIC: lambda: _fit_logistic(split),
+        FOREST: lambda: modeling.fit_classifier(split.train, modeling.random_forest()),
+        TREE: lambda: modeling.fit_classifier(split.train, modeling.decision_tree()),
     }
-    rows = [_held_out(spark, name, model, split) for name, model in models.items()]
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        rows = list(pool.map(lambda item: _held_out(spark, item[0], item[1](), split), fits.items()))
     table = spark.createDataFrame(rows, HELD_OUT_SCHEMA)
     order = Window.orderBy(F.col("accuracy").desc(), F.col("roc_auc").desc_nulls_last(), "model_name")
     return table.select("model_name", "accuracy", "roc_auc", F.row_number().over(order).cast("int").alias("rank"))
@@ -257,6 +262,7 @@ def cross_validated_tuning(
     strengths: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0),
     folds: int = 3,
     seed: int = 42,
+    concurrent_fits: int = 4,
 ) -> DataFrame:
     """Choose the inverse regularisation strength C by k-fold cross-validation on training rows.
 
@@ -264,19 +270,22 @@ def cross_validated_tuning(
     repeatable. Each candidate C is fitted k times (penalty scaled to the
     fold's weight total) and scored by mean held-fold AUC; the best C (the
     smaller on a tie) is refitted on all training rows and evaluated on the
-    test rows. Returns one row per candidate: c, mean_cv_auc, chosen, and the
+    test rows. The fold fits are independent and run ``concurrent_fits`` at a
+    time. Returns one row per candidate: c, mean_cv_auc, chosen, and the
     test accuracy and AUC of the chosen one.
     """
     split = make_split(_features(spark, location, as_of))
     fold = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("customer_id")), F.lit(folds))
     train = split.train.withColumn("_fold", fold).cache()
-    results = []
-    for c in strengths:
-        aucs = []
-        for k in range(folds):
-            model = modeling.fit_logistic(train.where(F.col("_fold") != k), c=c)
-            aucs.append(_auc(held_out_scores(model, train.where(F.col("_fold") == k))) or 0.0)
-        results.append((c, sum(aucs) / len(aucs)))
+
+    def fold_auc(task: tuple[float, int]) -> tuple[float, float]:
+        c, k = task
+        model = modeling.fit_logistic(train.where(F.col("_fold") != k), c=c)
+        return c, _auc(held_out_scores(model, train.where(F.col("_fold") == k))) or 0.0
+
+    with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
+        scores = list(pool.map(fold_auc, [(c, k) for c in strengths for k in range(folds)]))
+    results = [(c, sum(a for cc, a in scores if cc == c) / folds) for c in strengths]
     best = max(results, key=lambda r: (r[1], -r[0]))[0]
     model = _fit_logistic(split, c=best)
     scored = held_out_scores(model, split.test)
