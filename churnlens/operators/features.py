@@ -102,6 +102,11 @@ def churn_flag(days_since_activity, horizon_days: int = CHURN_HORIZON_DAYS):
     return F.when(days_since_activity > F.lit(horizon_days), 1).otherwise(0).cast("int")
 
 
+def churn_label(features: DataFrame, horizon_days: int = CHURN_HORIZON_DAYS, days: str = "days_since_last_order") -> DataFrame:
+    """``features`` with ``churn`` set to 1 when recency exceeds ``horizon_days``, else 0."""
+    return features.withColumn("churn", churn_flag(F.col(days), horizon_days))
+
+
 def customer_features(profile: DataFrame) -> DataFrame:
     """The feature table columns of a customer profile."""
     return profile.select(*FEATURE_COLUMNS)

@@ -95,6 +95,32 @@ def feature_vocabulary(features: DataFrame, numeric=NUMERIC_INPUTS, categorical=
     return features.sparkSession.createDataFrame(list(enumerate(names)), "position int, feature_name string")
 
 
+ORDER_MEASURES = ("total_orders", "total_spent", "avg_order_value", "days_since_last_order")
+
+
+def fill_missing(df: DataFrame, columns: Sequence[str] = ORDER_MEASURES) -> DataFrame:
+    """``df`` with NULLs in ``columns`` replaced by 0; other columns (age included) untouched."""
+    return df.fillna(0, subset=list(columns))
+
+
+def one_hot_encode(df: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS) -> DataFrame:
+    """Replace each column by ``<column>_<value>`` indicators (doubles), one per distinct value.
+
+    Values are taken as stored and ordered by code point; none is dropped,
+    and a NULL gives zeros in every indicator of its column. The value lists
+    are the distinct values of each column, gathered with one aggregation.
+    """
+    vocab = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns]).first()
+    out = df
+    for c in columns:
+        values = sorted(vocab[c] or [])
+        out = out.select(
+            *[x for x in out.columns if x != c],
+            *[F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0).alias(f"{c}_{v}") for v in values],
+        )
+    return out
+
+
 # Split and weights.
 
 

@@ -227,3 +227,22 @@ def test_upsert_is_idempotent_and_keeps_newest(spark):
     assert sorted(map(tuple, table.read().collect())) == first
     values = {r["order_id"]: r["order_value"] for r in table.read().collect()}
     assert values == {1: Decimal("9.00"), 2: Decimal("6.00"), 3: Decimal("7.00")}
+
+
+def test_label_fill_and_one_hot(spark):
+    from churnlens.operators.features import churn_label
+
+    df = spark.createDataFrame(
+        [(1, None, "Male", "B", None, 91), (2, 40, None, "A", 3, 90), (3, 30, "", "A", 2, None)],
+        "customer_id bigint, age int, gender string, city string, total_orders bigint, days_since_last_order int",
+    )
+    labelled = {r["customer_id"]: r["churn"] for r in churn_label(df).collect()}
+    assert labelled == {1: 1, 2: 0, 3: 0}
+    filled = {r["customer_id"]: (r["age"], r["total_orders"]) for r in modeling.fill_missing(df, ["total_orders"]).collect()}
+    assert filled[1] == (None, 0)
+    encoded = modeling.one_hot_encode(df, ["gender", "city"])
+    assert encoded.columns == [
+        "customer_id", "age", "total_orders", "days_since_last_order", "gender_", "gender_Male", "city_A", "city_B"
+    ]
+    row = {r["customer_id"]: r for r in encoded.collect()}
+    assert (row[2]["gender_"], row[2]["gender_Male"], row[2]["city_A"]) == (0.0, 0.0, 1.0)
