@@ -263,5 +263,19 @@ def score(model, df: DataFrame, keep: Sequence = ("customer_id",)) -> DataFrame:
     return out.select(*keep, p.alias("score"), F.when(p > 0.5, 1).otherwise(0).alias("prediction"))
 
 
+def score_customers(model, features: DataFrame) -> DataFrame:
+    """Predicted class and churn probability per customer, as stored in the predictions table.
+
+    The class is decided on the unrounded probability (> 0.5) before the
+    probability is rounded half away from zero to 4 places.
+    """
+    scored = score(model, features)
+    return scored.select(
+        "customer_id",
+        F.col("prediction").cast("int").alias("churn_prediction"),
+        F.round(F.col("score"), 4).cast("decimal(5,4)").alias("churn_probability"),
+    )
+
+
 def classifier_of(model: PipelineModel):
     return model.stages[-1]

@@ -303,15 +303,6 @@ def cross_validated_tuning(
 # Scoring.
 
 
-def _score_everyone(model, features: DataFrame) -> DataFrame:
-    scored = modeling.score(model, features)
-    return scored.select(
-        "customer_id",
-        F.col("prediction").cast("int").alias("churn_prediction"),
-        F.round(F.col("score"), 4).cast("decimal(5,4)").alias("churn_probability"),
-    )
-
-
 def verify_counts(predictions: DataFrame) -> tuple:
     row = churn_reports.verify_predictions(predictions).first()
     return (row["total_records"], row["churned_customers"], row["churn_rate_pct"])
@@ -334,7 +325,7 @@ def score_and_save_predictions(
     scored_at = scored_at or dt.datetime.combine(as_of, dt.time())
     features = _features(spark, location, as_of)
     model = _fit_logistic(make_split(features))
-    scores = _score_everyone(model, features).cache()
+    scores = modeling.score_customers(model, features).cache()
     before = verify_counts(scores.withColumn("prediction_date", F.lit(scored_at)))
     output = output or table_path(work_path(spark, "tables"), "churn_predictions")
     written = save_predictions(scores, output, scored_at)
@@ -412,7 +403,7 @@ def churn_end_to_end(
     summary, auc = _summary_row(spark, LOGISTIC, scored, split, test_samples)
     m = summary.first()
     scored_at = trained_at or dt.datetime.combine(as_of, dt.time())
-    predictions = save_predictions(_score_everyone(model, features), table_path(output, "churn_predictions"), scored_at)
+    predictions = save_predictions(modeling.score_customers(model, features), table_path(output, "churn_predictions"), scored_at)
     log = log_model_run(
         spark,
         table_path(output, "model_runs"),
