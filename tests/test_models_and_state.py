@@ -246,3 +246,22 @@ def test_label_fill_and_one_hot(spark):
     ]
     row = {r["customer_id"]: r for r in encoded.collect()}
     assert (row[2]["gender_"], row[2]["gender_Male"], row[2]["city_A"]) == (0.0, 0.0, 1.0)
+
+
+def test_newton_sums_agree_with_tree_reduction(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from churnlens.operators.logistic import _sums
+
+    df = feature_rows(spark, n=300)
+    weights = modeling.class_weights(df)
+    rows = modeling.with_weights(df, {k: v for k, (_, v) in weights.items()})
+    encoded = modeling.fit_inputs(rows).transform(rows).select(
+        vector_to_array("features").alias("x"), F.col("churn").cast("double").alias("y"), F.col("weight").alias("w")
+    ).repartition(12)
+    d = len(encoded.first()["x"]) + 1
+    beta = np.linspace(-0.01, 0.01, d)
+    flat = _sums(encoded, beta, 1.0, tree_above=1000)
+    tree = _sums(encoded, beta, 1.0, tree_above=4)
+    assert abs(flat[0] - tree[0]) <= 1e-9 * abs(flat[0])
+    assert np.allclose(flat[1], tree[1], rtol=1e-9, atol=1e-9) and np.allclose(flat[2], tree[2], rtol=1e-9, atol=1e-6)
