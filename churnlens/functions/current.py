@@ -60,3 +60,17 @@ def latest_activity(customer_activity: DataFrame) -> DataFrame:
         ["customer_id"],
         [F.col("last_login").desc_nulls_last(), F.col("activity_id").desc()],
     )
+
+
+def lines_by_order(order_lines: DataFrame) -> DataFrame:
+    """Order lines once per order_item_id, hash-partitioned by order_id.
+
+    The lines are shuffled once, by order; repeated lines are then dropped
+    per (order_id, order_item_id) inside those partitions, so aggregations
+    and joins on order_id that follow need no further shuffle of the lines.
+    """
+    return (
+        order_lines.repartition("order_id")
+        .groupBy("order_id", "order_item_id")
+        .agg(F.first("product_id").alias("product_id"), F.first("quantity").alias("quantity"))
+    )
