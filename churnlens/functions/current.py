@@ -31,13 +31,14 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
-    """Customers once per customer_id.
+    """Customers once per customer_id, hash-partitioned by customer_id.
 
     Rows repeating an id are exact copies, so dropping repeated rows keeps one
-    per id; Spark does it with a hash aggregation that removes copies on the
-    map side, without the sort a per-key ``first`` would need.
+    per id. The rows are shuffled once, by id; the de-duplication (a hash
+    aggregation, no sort) and the joins on customer_id that follow reuse
+    that partitioning.
     """
-    return customers.distinct()
+    return customers.repartition("customer_id").distinct()
 
 
 def unique_lines(order_lines: DataFrame) -> DataFrame:
