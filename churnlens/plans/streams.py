@@ -25,23 +25,36 @@ from churnlens.streaming.state import PART, PartitionedTable
 SCORES_SCHEMA = "customer_id bigint, churn_prediction int, churn_probability double, last_order_date date, scored_batch bigint"
 
 
-def stream_ingest_orders(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_ingest_orders(
+    spark: SparkSession, landing: str, root: str, files_per_batch: int = 1, order_block: int = 1_000_000
+) -> DataFrame:
     """Maintain the current-orders table from the feed; returns it."""
-    state = OrderFeedState(spark, f"{root}/state", maintain=())
+    state = OrderFeedState(spark, f"{root}/state", maintain=(), order_block=order_block)
     run_order_stream(spark, landing, f"{root}/checkpoint", state, files_per_batch)
     return state.current_orders()
 
 
-def streaming_daily_revenue(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def streaming_daily_revenue(
+    spark: SparkSession, landing: str, root: str, files_per_batch: int = 1, order_block: int = 1_000_000
+) -> DataFrame:
     """Maintain daily orders, revenue and distinct buyers from the feed; returns the daily table."""
-    state = OrderFeedState(spark, f"{root}/state", maintain=("daily_revenue",))
+    state = OrderFeedState(spark, f"{root}/state", maintain=("daily_revenue",), order_block=order_block)
     run_order_stream(spark, landing, f"{root}/checkpoint", state, files_per_batch)
     return state.daily_revenue()
 
 
-def stream_customer_order_state(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_customer_order_state(
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    files_per_batch: int = 1,
+    order_block: int = 1_000_000,
+    customer_block: int = 100_000,
+) -> DataFrame:
     """Maintain per-customer order totals and dates from the feed; returns the state table."""
-    state = OrderFeedState(spark, f"{root}/state", maintain=("customer_order_state",))
+    state = OrderFeedState(
+        spark, f"{root}/state", maintain=("customer_order_state",), order_block=order_block, customer_block=customer_block
+    )
     run_order_stream(spark, landing, f"{root}/checkpoint", state, files_per_batch)
     return state.customer_order_state()
 
