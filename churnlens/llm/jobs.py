@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, language_id, secret_scan, simhash, topk_search, toxicity
+from churnlens.llm import chat_format, decontamination, language_id, line_dedup, lm_scoring, packing, secret_scan, simhash, topk_search, toxicity
 from churnlens.session import fresh_work_path
 
 
@@ -69,3 +69,46 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, _table(spark, folder, "labels").where(_third() != 1))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (_third() == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """All documents in sequences of at most 1024 tokens, with a checksum of each piece's ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, rank_file or _tokenizer("byte_bpe_50k.tiktoken"), 1024, end_id=2)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
+
+
+def _tokenizer(name: str) -> str:
+    """A file of the public tokenizers in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_likelihoods(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Log10 probability of every document under a subword model and under word counts, learned from six sevenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found, totals = lm_scoring.score_texts(docs, ~held_out, vocabulary or _tokenizer("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score"
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier line of the corpus, and how many went."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "text", "removed_lines")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations formatted for training, as digests of the turns and of the learned text that the output holds."""
+    found = chat_format.format_conversations(conversations)
+    learned = F.transform("loss_spans", lambda s: chat_format.unescape(F.substring(F.col("formatted"), s["start"].cast("int") + 1, s["length"].cast("int"))))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.withColumn("learned", F.array_join(learned, "")).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
