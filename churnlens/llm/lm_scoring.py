@@ -36,56 +36,62 @@ class SubwordLattice:
         words, more = sum(starts.values()), sum(inner.values())
         stop = (words + 1) / (words + more + 2)
         self.stop = math.log(stop)
-        self.first = _with_prefixes(every | starts, 0.0)
-        self.further = _with_prefixes(every | inner, math.log1p(-stop))
-
-    def _forward(self, word: bytes) -> tuple[list[float], list[tuple[int, int, float]]]:
-        """Log sums over all segmentations of each prefix of a word, and the lattice's edges by their start."""
-        n, table, edges = len(word), self.first, []
-        into: list[list[float]] = [[] for _ in range(n + 1)]
-        sums = [0.0] * (n + 1)
-        for begin in range(n):
-            if begin:
-                sums[begin] = _log_sum(into[begin])
-                table = self.further
-            at = sums[begin]
-            for end in range(begin + 1, n + 1):
-                weight = table.get(word[begin:end], 1.0)
-                if weight == 1.0:  # no subword goes on like this
+        self.first = _log_weights(every | starts, 0.0)
+        self.further = _log_weights(every | inner, math.log1p(-stop))
+        # None marks what only ends some subword, so that a search backwards knows when to stop.
+        self.further = {piece[n:]: None for piece in self.further for n in range(1, len(piece))} | self.further
+        self._forget()
+
+    def _forget(self) -> None:
+        self.word, self.sums, self.edges = b"", [0.0], [[]]
+
+    def _forward(self, word: bytes) -> None:
+        """Fill ``sums`` with the log sum over all segmentations of each prefix, and ``edges`` with the subwords that end there.
+
+        What the word shares with the one before is kept: sorted words cost little.
+        """
+        same, sums, edges, further = 0, self.sums, self.edges, self.further
+        for a, b in zip(word, self.word):
+            if a != b:
+                break
+            same += 1
+        del sums[same + 1 :], edges[same + 1 :]
+        for end in range(same + 1, len(word) + 1):
+            into = []
+            for begin in range(end - 1, 0, -1):
+                weight = further.get(word[begin:end], 1.0)
+                if weight == 1.0:  # no subword ends like this
                     break
                 if weight is not None:
-                    into[end].append(at + weight)
-                    edges.append((begin, end, weight))
-        sums[n] = _log_sum(into[n])
-        return sums, edges
+                    into.append((sums[begin] + weight, begin))
+            if (weight := self.first.get(word[:end])) is not None:
+                into.append((weight, 0))
+            top = max(into)[0]
+            sums.append(top + math.log(sum([math.exp(t - top) for t, _ in into])) if len(into) > 1 else top)
+            edges.append(into)
+        self.word = word
 
     def log_probability(self, word: bytes) -> float:
         """Natural log of a word's probability."""
-        return self._forward(word)[0][-1] + self.stop
+        self._forward(word)
+        return self.sums[-1] + self.stop
 
     def expected_counts(self, word: bytes, times: float, starts: Counter, inner: Counter) -> None:
         """Add how often each subword is expected in ``times`` occurrences of a word."""
-        sums, edges = self._forward(word)
+        self._forward(word)
         through = [0.0] * len(word) + [times]  # occurrences whose segmentation has a boundary there
-        for begin, end, weight in sorted(edges, key=lambda e: -e[1]):
-            part = through[end] * math.exp(sums[begin] + weight - sums[end])
-            through[begin] += part
-            (inner if begin else starts)[word[begin:end]] += part
+        for end in range(len(word), 0, -1):
+            if share := through[end]:
+                total = self.sums[end]
+                for weight, begin in self.edges[end]:
+                    part = share * math.exp(weight - total)
+                    through[begin] += part
+                    (inner if begin else starts)[word[begin:end]] += part
 
 
-def _log_sum(terms: list[float]) -> float:
-    if len(terms) == 1:
-        return terms[0]
-    top = max(terms, default=-math.inf)
-    return top + math.log(sum([math.exp(t - top) for t in terms])) if terms else top
-
-
-def _with_prefixes(weights: dict[bytes, float], bonus: float) -> dict[bytes, float | None]:
-    """Log probabilities of subwords, and None for each byte string that only begins some."""
+def _log_weights(weights: dict[bytes, float], bonus: float) -> dict[bytes, float | None]:
     total = sum(weights.values()) + 0.01 * len(weights)
-    out: dict[bytes, float | None] = {piece[:n]: None for piece in weights for n in range(1, len(piece))}
-    out.update((piece, math.log((weight + 0.01) / total) + bonus) for piece, weight in weights.items())
-    return out
+    return {piece: math.log((weight + 0.01) / total) + bonus for piece, weight in weights.items()}
 
 
 def vocabulary_lattice(path: str) -> SubwordLattice:
@@ -157,7 +163,7 @@ def score_texts(
     path = fresh_work_path(spark, "lm-scoring")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     counted = rows.select("text", "learn").mapInArrow(_word_counts, "hash long, word binary, total long, learned long")
-    words = materialize(counted.groupBy("hash", "word").agg(F.sum("total").alias("total"), F.sum("learned").alias("learned")), f"{path}/words")
+    words = materialize(counted.groupBy("hash", "word").agg(F.sum("total").alias("total"), F.sum("learned").alias("learned")).sortWithinPartitions("word"), f"{path}/words")
 
     lattice = vocabulary_lattice(vocabulary)
     for _ in range(passes):
