@@ -156,7 +156,7 @@ def score_texts(
     A null text counts as empty: it has the end token alone. Rows repeated
     under one key are scored each, keys may be null, other columns are ignored.
 
-    The ``head_words`` most frequent words are broadcast and summed where the
+    The most frequent words, ``head_words`` at most, are broadcast and summed where the
     texts are read; all others are joined to their counts by a shuffle.
     """
     spark = docs.sparkSession
@@ -185,7 +185,7 @@ def score_texts(
 
     # A text ends after each of its words or goes on; the two chances follow from the training counts.
     end, go_on = math.log10((ends + 1) / (tokens + 2)), math.log10((tokens - ends + 1) / (tokens + 2))
-    head = scored.orderBy(F.desc("total"), "hash").limit(head_words).select("hash", "learned", "log_p").toPandas().sort_values("hash")
+    head = _most_frequent(scored, head_words).select("hash", "learned", "log_p").toPandas().sort_values("hash")
     known = spark.sparkContext.broadcast((head["hash"].to_numpy(np.int64), head["learned"].to_numpy(np.int64), base(head["learned"]), head["log_p"].to_numpy() + go_on))
     base_end = float(base(ends))
 
@@ -236,3 +236,14 @@ def _refitted(words: DataFrame, lattice: SubwordLattice) -> SubwordLattice:
     counts = words.where("learned > 0").select("word", "learned").mapInPandas(expected, "piece binary, starts boolean, times double")
     rows = counts.groupBy("piece", "starts").agg(F.sum("times").alias("times")).collect()  # bounded by the vocabulary
     return SubwordLattice(*({bytes(r.piece): r.times for r in rows if r.starts == kind} for kind in (True, False)))
+
+
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The words from some frequency on, chosen so that there are at most ``most``; a few hundred frequency bands decide where."""
+    band, first = F.floor(F.log2("total") * 16), None
+    for row in sorted(words.groupBy(band.alias("band")).count().collect(), reverse=True):
+        most -= row["count"]
+        if most < 0:
+            break
+        first = row["band"]
+    return words.where(band >= first) if first is not None else words.limit(0)
