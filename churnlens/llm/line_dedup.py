@@ -4,11 +4,16 @@ Lines are compared by their sets of character shingles. MinHash signatures,
 the smallest hash of a line's shingles under several orders, are cut into
 bands; lines that share a band are candidates, whose Jaccard similarity is then
 computed exactly. Similar lines are joined into components, and only the first
-line of each component stays. Everything is DataFrame operations.
+line of each component stays. Only the exact comparison of candidates runs in
+Python, on Arrow batches; everything else is DataFrame operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +39,18 @@ def _shingle(wide: str, at: str, size: int) -> str:
     return f"xxhash64(substring({wide}, 4 * {at} + 1, {4 * size}))"
 
 
+def _starts(wide: str, size: int) -> str:
+    return f"sequence(0, greatest(length({wide}) div 4 - {size}, 0))"
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    cut = docs.select("row", "key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    cut = docs.select("key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return cut.withColumn("hash", F.xxhash64("line"))
 
 
 def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str, small_band: int = 16) -> DataFrame:
     """Edges ``(a, b)`` between the hashes of similar lines of ``lines(hash, line)``."""
-    grams = lines.select("hash", _wide("line").alias("wide")).select("hash", "wide", F.expr(f"explode(sequence(0, greatest(length(wide) div 4 - {shingle}, 0)))").alias("at"))
+    grams = lines.select("hash", _wide("line").alias("wide")).select("hash", "wide", F.expr(f"explode({_starts('wide', shingle)})").alias("at"))
     gram = grams.select("hash", F.expr(_shingle("wide", "at", shingle)).alias("gram"))
     minima = [F.min(F.col("gram").bitwiseXOR(F.lit(_order(n + 1)))).alias(f"m{n}") for n in range(_BANDS * _ROWS)]
     signatures = materialize(gram.groupBy("hash").agg(*minima), f"{path}/signatures")
@@ -59,12 +68,25 @@ def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str,
     pairs = materialize(pairs.distinct(), f"{path}/pairs")
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    texts = lines.join(asked, "hash").groupBy("hash").agg(F.min("line").alias("line"))
-    own = f"array_distinct(transform(sequence(0, greatest(length(wide) div 4 - {shingle}, 0)), i -> {_shingle('wide', 'i', shingle)}))"
-    sets = materialize(texts.select("hash", _wide("line").alias("wide")).select("hash", F.expr(own).alias("grams")), f"{path}/sets")
-    both = pairs.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
-    common = both.select("a", "b", F.expr("size(array_intersect(a_grams, b_grams))").alias("common"), F.expr("size(a_grams) + size(b_grams)").alias("sizes"))
-    return common.where(F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b")
+    texts = materialize(lines.join(asked, "hash").groupBy("hash").agg(F.min("line").alias("line")), f"{path}/texts")
+    both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
+    # Comparing takes long for few bytes, so the pairs are dealt over all tasks rather than by size.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    @F.pandas_udf("boolean")
+    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        @lru_cache(maxsize=512)
+        def grams(line: str) -> frozenset[str]:
+            return frozenset([line[i : i + shingle] for i in range(max(1, len(line) - shingle + 1))])
+
+        def alike(a: frozenset[str], b: frozenset[str]) -> bool:
+            common = len(a & b)
+            return common >= similarity * (len(a) + len(b) - common)
+
+        for left, right in batches:
+            yield pd.Series([alike(grams(a), grams(b)) for a, b in zip(left, right)], dtype="bool")
+
+    return both.repartition(tasks).where(similar("a_line", "b_line")).select("a", "b")
 
 
 def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: float = 0.8, least_characters: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,26 +97,23 @@ def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: floa
     lines linked directly or through others, the first one stays, by key and
     then by place. Lines of fewer than ``least_characters`` characters always
     stay. All rows and other columns stay: a text whose lines all went is
-    empty, null and empty texts are left as they are, repeated rows count as
-    further documents, and rows with a null key come first.
+    empty, and null and empty texts are left as they are. Repeated rows with one
+    key are the same document, and lose the same lines; rows with a null key
+    neither lose lines nor cause others to.
     """
     path = fresh_work_path(docs.sparkSession, "lines")
-    numbered = materialize(docs.drop("removed_lines").select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("row")), f"{path}/rows")
-    lines = _lines(numbered.select("row", F.col(f"own.{key}").alias("key"), F.col(f"own.{text}").alias("text")))
-    lines = lines.where(F.char_length("line") >= least_characters)
+    lines = _lines(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))).where(F.char_length("line") >= least_characters)
     parts = connected_components(docs.sparkSession, similar_lines(lines.select("hash", "line"), shingle, similarity, path))
 
-    first = F.min(F.struct("key", "row", "place"))
-    firsts = lines.groupBy("hash").agg(F.count("*").alias("times"), first.alias("first"))
+    firsts = lines.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("key", "place")).alias("first"))
     classes = firsts.join(parts.withColumnRenamed("node", "hash"), "hash", "left").where("times > 1 or component is not null")
     classes = materialize(classes.select("hash", F.coalesce("component", "hash").alias("component"), "first"), f"{path}/classes")
     kept = classes.groupBy("component").agg(F.min("first").alias("kept"))
-    kept = materialize(classes.join(kept, "component").select("hash", "kept.row", "kept.place"), f"{path}/kept")
-    extra = (
-        lines.select("hash", "row", "place").join(kept.toDF("hash", "kept_row", "kept_place"), "hash").where("row != kept_row or place != kept_place")
-        .groupBy("row").agg(F.collect_set("place").alias("gone"))
-    )
-    left = "array_join(transform(filter(transform(split(own.text, '\\n'), (line, i) -> struct(line, i)), l -> not array_contains(gone, l.i)), l -> l.line), '\\n')"
-    out = numbered.join(extra, "row", "left").withColumn("left", F.when(F.col("gone").isNull(), F.col(f"own.{text}")).otherwise(F.expr(left.replace("own.text", f"own.`{text}`"))))
-    own = [F.col("left").alias(c) if c == text else F.col(f"own.`{c}`") for c in docs.columns if c != "removed_lines"]
-    return out.select(*own, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))
+    kept = materialize(classes.join(kept, "component").select("hash", F.col("kept.key").alias("kept_key"), F.col("kept.place").alias("kept_place")), f"{path}/kept")
+    extra = lines.select("hash", "key", "place").join(kept, "hash").where("key != kept_key or place != kept_place")
+    gone = extra.groupBy("key").agg(F.collect_set("place").alias("places"))
+    rows = docs.drop("removed_lines").select(F.struct("*").alias("own"), F.col(key).alias("key")).join(gone, "key", "left")
+    rest = F.filter(F.split(F.col(f"own.`{text}`"), "\n"), lambda line, place: ~F.array_contains("places", place))
+    left = F.when(F.col("places").isNull(), F.col(f"own.`{text}`")).otherwise(F.array_join(rest, "\n"))
+    own = [left.alias(c) if c == text else F.col(f"own.`{c}`") for c in docs.columns if c != "removed_lines"]
+    return rows.select(*own, F.coalesce(F.size("places"), F.lit(0)).alias("removed_lines"))
