@@ -56,38 +56,13 @@ def approx_top_spend_threshold(orders: DataFrame, quantile: float = 0.9, accurac
     )
 
 
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    min_share: float = 0.01,
-    candidate_share: float = 0.0025,
-    sample_rows: int = 2_000_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows, with their row counts.
+def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows, with their exact row counts.
 
-    A sample of about ``sample_rows`` rows nominates every key whose sampled
-    share reaches ``candidate_share`` (at most 1 / candidate_share keys); the
-    candidates are then counted exactly in one pass with a broadcast
-    membership test, so reported counts carry no sampling error. A key at 1%
-    has a sampled share far above 0.25% except with vanishing probability.
+    Rows are counted per key before the shuffle, so a hot key costs no more
+    than others and one pass serves every size.
     """
-    n = df.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, lines bigint, share double")
-    fraction = min(1.0, sample_rows / n)
-    sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
-    sampled = sample.count()
-    candidates = (
-        sample.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .where(F.col("c") >= F.lit(candidate_share * max(sampled, 1)))
-        .select(key)
-    )
-    keys = [r[key] for r in candidates.collect()]
-    if not keys:
-        return df.sparkSession.createDataFrame([], f"{key} bigint, lines bigint, share double")
-    counted = df.where(F.col(key).isin(keys)).groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
-    return counted.where(F.col("lines") >= F.lit(min_share * n)).select(
-        key, "lines", (F.col("lines") / F.lit(float(n))).alias("share")
-    ).orderBy(F.col("lines").desc())
+    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+    rows = counted.agg(F.sum("lines")).first()[0] or 0
+    share = F.col("lines") / F.lit(float(max(rows, 1)))
+    return counted.where(F.col("lines") >= F.lit(min_share * rows)).select(key, "lines", share.alias("share")).orderBy(F.col("lines").desc())

@@ -53,7 +53,7 @@ def high_risk_customers(profile: DataFrame, scores: DataFrame) -> DataFrame:
             "age",
             "total_orders",
             round_money(F.col("total_spent")).alias("total_spent"),
-            round_money(F.col("avg_order_value_exact")).alias("avg_order_value"),
+            F.coalesce(round_money(F.col("avg_order_value_exact")), F.lit(0).cast("decimal(3,2)")).alias("avg_order_value"),
             "days_since_last_order",
             "churn_probability",
             "prediction_date",

@@ -74,20 +74,17 @@ def _add_arrays(batches):
         yield pd.DataFrame({"v": [total]})
 
 
-def _sums(
-    rows: DataFrame, beta: np.ndarray, c: float, tree_above: int = 64
-) -> tuple[float, np.ndarray, np.ndarray]:
+def _sums(rows: DataFrame, beta: np.ndarray, c: float) -> tuple[float, np.ndarray, np.ndarray]:
     """Objective, gradient and Hessian summed over all rows, added up by Spark.
 
-    With more than ``tree_above`` partitions the per-partition sums are first
-    added within about sqrt(partitions) groups, so the final element-wise
-    aggregation shuffles sqrt(partitions) rather than partitions arrays.
+    The per-partition sums are first added within about sqrt(partitions)
+    groups, so the final element-wise aggregation shuffles sqrt(partitions)
+    rather than partitions arrays.
     """
     d = len(beta)
     parts = rows.mapInPandas(_partition_sums(beta, c), "v array<double>")
     partitions = rows.rdd.getNumPartitions()
-    if partitions > tree_above:
-        parts = parts.repartition(int(math.ceil(math.sqrt(partitions)))).mapInPandas(_add_arrays, "v array<double>")
+    parts = parts.repartition(int(math.ceil(math.sqrt(partitions)))).mapInPandas(_add_arrays, "v array<double>")
     totals = parts.select(F.posexplode("v").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
     flat = np.zeros(1 + d + d * d)
     for r in totals:

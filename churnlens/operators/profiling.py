@@ -141,7 +141,7 @@ def approx_numeric_summary(df: DataFrame, columns: Sequence[str] | None = None,
 
 
 def missing_value_report(df: DataFrame) -> DataFrame:
-    """Null count and share per column with nulls, plus a 'TOTAL' row of all missing cells.
+    """Null count and share per column with nulls, plus a 'TOTAL' row of all missing cells, which is there even if none is.
 
     Empty or blank strings are values, not missing.
     """
@@ -149,7 +149,7 @@ def missing_value_report(df: DataFrame) -> DataFrame:
     rows = [(c, [f"_m{i}", "_rows"]) for i, c in enumerate(df.columns)]
     total = " + ".join(f"_m{i}" for i in range(len(df.columns)))
     long = _stack_rows(counts.withColumn("_total", F.expr(total)), rows + [("TOTAL", ["_total", "CAST(-1 AS BIGINT)"])], ["column_name", "missing", "rows"])
-    return long.where(F.col("missing") > 0).select(
+    return long.where((F.col("missing") > 0) | (F.col("rows") < 0)).select(
         "column_name",
         F.col("missing").cast("bigint").alias("missing"),
         F.when(F.col("rows") >= 0, percent(F.col("missing"), F.col("rows"))).alias("missing_pct"),

@@ -336,11 +336,13 @@ def score_and_save_predictions(
 
 
 def score_with_saved_model(
-    spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, model_path: str | None = None
+    spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, model_path: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Score customer features in batch with a stored churn model and its encoding.
+    """Score customer features in batch with a stored churn model and its encoding, and write the scores.
 
     Without ``model_path`` the churn model is trained and stored first.
+    Returns the score table as read back from ``output``, by default a new
+    folder under the shared work folder.
     """
     if model_path is None:
         model_path = fresh_work_path(spark, "model")
@@ -348,9 +350,10 @@ def score_with_saved_model(
     model = LogisticModel.load(spark, model_path)
     features = ShopContext(spark, location, as_of).features
     scored = modeling.score(model, features)
-    return scored.select(
+    scores = scored.select(
         "customer_id", F.col("score").alias("churn_probability"), F.col("prediction").cast("int").alias("churn_prediction")
     )
+    return materialize(scores, output or fresh_work_path(spark, "saved-model-scores"))
 
 
 # The model-run log.

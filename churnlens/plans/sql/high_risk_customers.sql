@@ -36,7 +36,7 @@ FROM (
         QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY prediction_date DESC) = 1
     )
     SELECT f.customer_id, f.name, f.city, f.gender, f.age, f.total_orders, f.total_spent,
-           CAST(sign(f.cents) * ((2 * abs(f.cents) + f.valued) // (2 * NULLIF(f.valued, 0))) AS DECIMAL(38,0)) * 0.01 AS avg_order_value,
+           coalesce(CAST(sign(f.cents) * ((2 * abs(f.cents) + f.valued) // (2 * NULLIF(f.valued, 0))) AS DECIMAL(38,0)) * 0.01, 0) AS avg_order_value,
            f.days_since_last_order, s.churn_probability, s.prediction_date,
            CASE WHEN s.churn_probability >= 0.80 THEN 'Critical Risk'
                 WHEN s.churn_probability >= 0.60 THEN 'High Risk'

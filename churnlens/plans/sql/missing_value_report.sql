@@ -19,5 +19,5 @@ FROM (
     SELECT column_name, missing, CAST((20000 * missing + n) // (2 * n) AS DECIMAL(38,0)) * 0.01 AS missing_pct
     FROM m WHERE missing > 0
     UNION ALL
-    SELECT 'TOTAL', sum(missing), NULL FROM m HAVING sum(missing) > 0
+    SELECT 'TOTAL', sum(missing), NULL FROM m
 ) AS result

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from churnlens.operators import churn_reports, customer_reports, profiling, quality, sales_reports
+from churnlens.operators import approximate, churn_reports, customer_reports, profiling, quality, sales_reports
 from churnlens.functions.current import current_orders
 from churnlens.plans.context import ShopContext
 from churnlens.operators.features import customer_order_totals, customer_profile
@@ -220,3 +220,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     reshuffled = current_orders(ctx.tables.shop_orders.repartition(17))
     b = customer_reports.revenue_by_city(ctx.tables.customers.repartition(3), customer_order_totals(reshuffled)).collect()
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_high_risk_customer_without_orders_has_zero_average(spark):
+    people = [(1, "a", "Male", 30, "A", days_ago(200)), (2, "b", "Male", 30, "A", days_ago(200))]
+    scores = spark.createDataFrame([(1, 1, Decimal("0.9000"), T0), (2, 1, Decimal("0.7000"), T0)], SCORES)
+    rows = churn_reports.high_risk_customers(profile_of(spark, people, [(1, 2, days_ago(100), 10)]), scores).collect()
+    assert [(r["customer_id"], r["avg_order_value"]) for r in rows] == [(1, Decimal("0.00")), (2, Decimal("10.00"))]
+
+
+def test_missing_value_report_without_missing_values_has_a_total(spark):
+    rows = profiling.missing_value_report(spark.createDataFrame([(1, "a")], "x int, y string")).collect()
+    assert [tuple(r) for r in rows] == [("TOTAL", 0, None)]
+
+
+def test_heavy_hitters_are_exact(spark):
+    rows = spark.createDataFrame([(i % 3 if i % 2 else 9,) for i in range(600)] + [(77,)], "k long")
+    got = {r["k"]: r["lines"] for r in approximate.heavy_hitters(rows, "k", 0.01).collect()}
+    assert got == {9: 300, 0: 100, 1: 100, 2: 100}

@@ -261,7 +261,7 @@ def test_newton_sums_agree_with_tree_reduction(spark):
     ).repartition(12)
     d = len(encoded.first()["x"]) + 1
     beta = np.linspace(-0.01, 0.01, d)
-    flat = _sums(encoded, beta, 1.0, tree_above=1000)
-    tree = _sums(encoded, beta, 1.0, tree_above=4)
+    flat = _sums(encoded.coalesce(1), beta, 1.0)
+    tree = _sums(encoded, beta, 1.0)
     assert abs(flat[0] - tree[0]) <= 1e-9 * abs(flat[0])
     assert np.allclose(flat[1], tree[1], rtol=1e-9, atol=1e-9) and np.allclose(flat[2], tree[2], rtol=1e-9, atol=1e-6)
