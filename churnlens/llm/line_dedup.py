@@ -2,18 +2,16 @@
 
 Lines are compared by their sets of character shingles. MinHash signatures,
 the smallest hash of a line's shingles under several orders, are cut into
-bands; lines that share a band are candidates, whose Jaccard similarity is then
-computed exactly. Similar lines are joined into components, and only the first
-line of each component stays. Only the exact comparison of candidates runs in
-Python, on Arrow batches; everything else is DataFrame operations.
+bands; lines that share a band and enough minima are candidates, whose Jaccard
+similarity is then computed exactly. Similar lines are joined into components,
+and only the first line of each component stays. All steps are DataFrame
+operations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from math import comb
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,45 +46,58 @@ def _lines(docs: DataFrame) -> DataFrame:
     return cut.withColumn("hash", F.xxhash64("line"))
 
 
-def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str, small_band: int = 16) -> DataFrame:
-    """Edges ``(a, b)`` between the hashes of similar lines of ``lines(hash, line)``."""
-    grams = lines.select("hash", _wide("line").alias("wide")).select("hash", "wide", F.expr(f"explode({_starts('wide', shingle)})").alias("at"))
-    gram = grams.select("hash", F.expr(_shingle("wide", "at", shingle)).alias("gram"))
-    minima = [F.min(F.col("gram").bitwiseXOR(F.lit(_order(n + 1)))).alias(f"m{n}") for n in range(_BANDS * _ROWS)]
-    signatures = materialize(gram.groupBy("hash").agg(*minima), f"{path}/signatures")
+def _least_equal(similarity: float) -> int:
+    """How many minima two lines of this similarity share with a chance of at least 99.9 %."""
+    n = _BANDS * _ROWS
+    chances = [comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(n + 1)]
+    return max(k for k in range(n + 1) if sum(chances[:k]) <= 0.001)
 
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * _ROWS + r}" for r in range(_ROWS))) for b in range(_BANDS)))
-    members = signatures.select("hash", F.explode(bands).alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("lines"), F.min("hash").alias("pivot")).where("lines > 1")
-    shared = materialize(shared, f"{path}/bands")
-    members = materialize(members.join(shared, "band"), f"{path}/members")
 
-    # Lines of a small band are compared with each other; in a larger one all are compared with one of them.
-    few = members.where(F.col("lines") <= small_band).select("band", "hash")
-    pairs = few.toDF("band", "a").join(few.toDF("band", "b"), "band").where("a < b").select("a", "b")
-    pairs = pairs.union(members.where((F.col("lines") > small_band) & (F.col("hash") != F.col("pivot"))).select(F.col("pivot").alias("a"), F.col("hash").alias("b")))
-    pairs = materialize(pairs.distinct(), f"{path}/pairs")
+def _exploded_grams(lines: DataFrame, line: str, size: int, *keys: str) -> DataFrame:
+    """A row ``(*keys, gram)`` for every shingle of every line; a shorter line is one itself."""
+    wide = lines.select(*keys, _wide(line).alias("wide"))
+    return wide.select(*keys, "wide", F.expr(f"explode({_starts('wide', size)})").alias("at")).select(*keys, F.expr(_shingle("wide", "at", size)).alias("gram"))
+
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+def _truly_similar(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: float, path: str) -> DataFrame:
+    """The pairs ``(a, b)`` of line hashes whose lines' sets of shingles are similar."""
+    asked = materialize(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), f"{path}/asked")
     texts = materialize(lines.join(asked, "hash").groupBy("hash").agg(F.min("line").alias("line")), f"{path}/texts")
     both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-    # Comparing takes long for few bytes, so the pairs are dealt over all tasks rather than by size.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each task counts the shingles of whole pairs, and of so few that they fit in its memory.
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs.count() // 2048)
+    sides = F.explode(F.array(F.struct(F.lit(1).alias("side"), F.col("a_line").alias("line")), F.struct(F.lit(2).alias("side"), F.col("b_line").alias("line"))))
+    each = both.repartition(tasks, "a", "b").select("a", "b", sides.alias("s")).select("a", "b", "s.side", "s.line")
+    grams = _exploded_grams(each, "line", shingle, "a", "b", "side").groupBy("a", "b", "gram").agg(F.bit_or("side").alias("sides"))
+    counts = grams.groupBy("a", "b").agg(F.count_if(F.col("sides") == 3).alias("common"), F.count("*").alias("all"))
+    return counts.where(F.col("common") >= similarity * F.col("all")).select("a", "b")
 
-    @F.pandas_udf("boolean")
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        @lru_cache(maxsize=512)
-        def grams(line: str) -> frozenset[str]:
-            return frozenset([line[i : i + shingle] for i in range(max(1, len(line) - shingle + 1))])
 
-        def alike(a: frozenset[str], b: frozenset[str]) -> bool:
-            common = len(a & b)
-            return common >= similarity * (len(a) + len(b) - common)
+def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str, small_band: int = 16) -> DataFrame:
+    """Edges ``(a, b)`` between the hashes of similar lines of ``lines(hash, line)``."""
+    gram = _exploded_grams(lines, "line", shingle, "hash")
+    minima = [F.min(F.col("gram").bitwiseXOR(F.lit(_order(n + 1)))).alias(f"m{n}") for n in range(_BANDS * _ROWS)]
+    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * _ROWS + r}" for r in range(_ROWS))) for b in range(_BANDS)))
+    # Four bits of each minimum tell most pairs apart that share a band by chance.
+    sketch = F.expr(" | ".join(f"shiftleft(m{n} & 15L, {4 * n})" for n in range(_BANDS * _ROWS)))
+    signatures = materialize(gram.groupBy("hash").agg(*minima).select("hash", sketch.alias("sketch"), bands.alias("bands")), f"{path}/signatures")
 
-        for left, right in batches:
-            yield pd.Series([alike(grams(a), grams(b)) for a, b in zip(left, right)], dtype="bool")
+    members = signatures.select("hash", "sketch", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("lines"), F.min("hash").alias("pivot")).where("lines > 1")
+    members = materialize(members.join(shared, "band"), f"{path}/members")
 
-    return both.repartition(tasks).where(similar("a_line", "b_line")).select("a", "b")
+    # Lines of a small band are compared with each other; in a larger one all are compared with one of them.
+    few = members.where(F.col("lines") <= small_band).select("band", "hash", "sketch")
+    pairs = few.toDF("band", "a", "a_sketch").join(few.toDF("band", "b", "b_sketch"), "band").where("a < b").drop("band")
+    many = members.where(F.col("lines") > small_band)
+    pivots = many.where("hash = pivot").select("band", F.col("hash").alias("a"), F.col("sketch").alias("a_sketch"))
+    others = many.where("hash != pivot").select("band", F.col("hash").alias("b"), F.col("sketch").alias("b_sketch"))
+    pairs = pairs.select("a", "a_sketch", "b", "b_sketch").union(pivots.join(others, "band").drop("band"))
+    differing = "bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441L)"
+    close = pairs.withColumn("x", F.expr("a_sketch ^ b_sketch")).where(f"{_BANDS * _ROWS} - {differing} >= {_least_equal(similarity)}")
+    pairs = materialize(close.select("a", "b").distinct(), f"{path}/pairs")
+
+    return _truly_similar(pairs, lines, shingle, similarity, path)
 
 
 def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: float = 0.8, least_characters: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
