@@ -20,6 +20,8 @@ from churnlens.session import fresh_work_path, materialize
 
 #: Bands of two minima each find a pair of similarity 0.8 with a chance of 1 - 0.36 ** 8, or 99.97 %.
 _BANDS, _ROWS = 8, 2
+#: Parts into which the copies of one line are split for a join.
+_SHARES = 16
 
 
 def _order(n: int) -> int:
@@ -62,7 +64,11 @@ def _exploded_grams(lines: DataFrame, line: str, size: int, *keys: str) -> DataF
 def _truly_similar(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: float, path: str) -> DataFrame:
     """The pairs ``(a, b)`` of line hashes whose lines' sets of shingles are similar."""
     asked = materialize(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), f"{path}/asked")
-    texts = materialize(lines.join(asked, "hash").groupBy("hash").agg(F.min("line").alias("line")), f"{path}/texts")
+    # The copies of a line that is very common are dealt over many tasks.
+    spread = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+    copies = lines.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(_SHARES)).cast("int")).join(spread, ["hash", "share"])
+    once = copies.groupBy("hash", "share").agg(F.min("line").alias("line"))
+    texts = materialize(once.groupBy("hash").agg(F.min("line").alias("line")), f"{path}/texts")
     both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
     # Each task counts the shingles of whole pairs, and of so few that they fit in its memory.
     tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs.count() // 2048)
