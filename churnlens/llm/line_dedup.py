@@ -117,6 +117,9 @@ def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: floa
     empty, and null and empty texts are left as they are. Repeated rows with one
     key are the same document, and lose the same lines; rows with a null key
     neither lose lines nor cause others to.
+
+    Where more than 16 different lines share a band, each is compared with one
+    of them only, so a few similar lines of such large groups can stay.
     """
     path = fresh_work_path(docs.sparkSession, "lines")
     lines = _lines(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))).where(F.char_length("line") >= least_characters)
