@@ -22,6 +22,8 @@ from churnlens.session import fresh_work_path, materialize
 _BANDS, _ROWS = 8, 2
 #: Parts into which the copies of one line are split for a join.
 _SHARES = 16
+#: 64-bit words of the sketches that tell lines of large bands apart.
+_WORDS = 8
 
 
 def _order(n: int) -> int:
@@ -61,49 +63,102 @@ def _exploded_grams(lines: DataFrame, line: str, size: int, *keys: str) -> DataF
     return wide.select(*keys, "wide", F.expr(f"explode({_starts('wide', size)})").alias("at")).select(*keys, F.expr(_shingle("wide", "at", size)).alias("gram"))
 
 
-def _truly_similar(pairs: DataFrame, lines: DataFrame, shingle: int, similarity: float, path: str) -> DataFrame:
-    """The pairs ``(a, b)`` of line hashes whose lines' sets of shingles are similar."""
-    asked = materialize(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), f"{path}/asked")
+def _grams(wide: str, size: int) -> str:
+    return f"transform({_starts(wide, size)}, at -> {_shingle(wide, 'at', size)})"
+
+
+def _texts(hashes: DataFrame, lines: DataFrame, shingle: int, path: str) -> DataFrame:
+    """``(hash, line, grams)``: each asked line and how many different shingles it has."""
     # The copies of a line that is very common are dealt over many tasks.
-    spread = asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+    spread = hashes.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
     copies = lines.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(_SHARES)).cast("int")).join(spread, ["hash", "share"])
     once = copies.groupBy("hash", "share").agg(F.min("line").alias("line"))
-    texts = materialize(once.groupBy("hash").agg(F.min("line").alias("line")), f"{path}/texts")
-    both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-    # Each task counts the shingles of whole pairs, and of so few that they fit in its memory.
-    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), pairs.count() // 2048)
-    sides = F.explode(F.array(F.struct(F.lit(1).alias("side"), F.col("a_line").alias("line")), F.struct(F.lit(2).alias("side"), F.col("b_line").alias("line"))))
-    each = both.repartition(tasks, "a", "b").select("a", "b", sides.alias("s")).select("a", "b", "s.side", "s.line")
-    grams = _exploded_grams(each, "line", shingle, "a", "b", "side").groupBy("a", "b", "gram").agg(F.bit_or("side").alias("sides"))
-    counts = grams.groupBy("a", "b").agg(F.count_if(F.col("sides") == 3).alias("common"), F.count("*").alias("all"))
-    return counts.where(F.col("common") >= similarity * F.col("all")).select("a", "b")
+    texts = once.groupBy("hash").agg(F.min("line").alias("line"))
+    # A lambda's argument is computed once, however often its body names it.
+    count = f"transform(array(encode(line, 'UTF-32')), wide -> size(array_distinct({_grams('wide', shingle)})))[0]"
+    return materialize(texts.select("hash", "line", F.expr(count).alias("grams")), path)
+
+
+def _truly_similar(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float, path: str) -> DataFrame:
+    """The pairs ``(a, b)`` of line hashes whose lines' sets of shingles are similar."""
+    both = pairs.join(texts.toDF("a", "a_line", "a_grams"), "a").join(texts.toDF("b", "b_line", "b_grams"), "b")
+    both = both.where(F.least("a_grams", "b_grams") >= similarity * F.greatest("a_grams", "b_grams"))
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = both.repartition(tasks, "a", "b")
+    common = f"transform(array(struct(encode(a_line, 'UTF-32') as a, encode(b_line, 'UTF-32') as b)), wide -> size(array_intersect({_grams('wide.a', shingle)}, {_grams('wide.b', shingle)})))"
+    return materialize(dealt.where(f"exists({common}, common -> common >= {similarity}D * (a_grams + b_grams - common))").select("a", "b"), path)
+
+
+def _most_differing(similarity: float) -> int:
+    """In how many bits the long sketches of two lines of this similarity differ at most, with a chance of at least 99.9 %."""
+    n, p = 64 * _WORDS, (1 - similarity) / 2
+    total = 0.0
+    for k in range(n + 1):
+        total += comb(n, k) * p**k * (1 - p) ** (n - k)
+        if total >= 0.999:
+            return k
+    return n
+
+
+def _long_sketches(texts: DataFrame, shingle: int) -> DataFrame:
+    """``(hash, w0, w1, ...)``: one bit of the smallest shingle hash in each of many bins."""
+    gram = _exploded_grams(texts, "line", shingle, "hash").withColumn("bin", F.col("gram").bitwiseAND(F.lit(64 * _WORDS - 1)).cast("int"))
+    least = gram.groupBy("hash", "bin").agg(F.min("gram").alias("least"))
+    words = [F.expr(f"bit_or(if(bin div 64 = {w}, shiftleft(shiftright(least, 20) & 1L, bin % 64), 0L))").alias(f"w{w}") for w in range(_WORDS)]
+    return least.groupBy("hash").agg(*words)
+
+
+def _close(pairs: DataFrame, similarity: float) -> DataFrame:
+    """The different pairs ``(a, b)`` of ``pairs(a, a_sketch, b, b_sketch)`` that can share enough minima."""
+    x = "(a_sketch ^ b_sketch)"
+    differing = f"bit_count(({x} | shiftright({x}, 1) | shiftright({x}, 2) | shiftright({x}, 3)) & 1229782938247303441L)"
+    return pairs.where(f"{_BANDS * _ROWS} - {differing} >= {_least_equal(similarity)}").select("a", "b").distinct()
 
 
 def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str, small_band: int = 16) -> DataFrame:
-    """Edges ``(a, b)`` between the hashes of similar lines of ``lines(hash, line)``."""
+    """Edges ``(a, b)`` that join the hashes of similar lines of ``lines(hash, line)`` into their components.
+
+    Lines of a band of at most ``small_band`` lines are all compared. In a
+    larger one, all are first compared with the line that has most company;
+    then all pairs not yet joined are compared, first by long sketches.
+    """
     gram = _exploded_grams(lines, "line", shingle, "hash")
     minima = [F.min(F.col("gram").bitwiseXOR(F.lit(_order(n + 1)))).alias(f"m{n}") for n in range(_BANDS * _ROWS)]
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * _ROWS + r}" for r in range(_ROWS))) for b in range(_BANDS)))
     # Four bits of each minimum tell most pairs apart that share a band by chance.
     sketch = F.expr(" | ".join(f"shiftleft(m{n} & 15L, {4 * n})" for n in range(_BANDS * _ROWS)))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * _ROWS + r}" for r in range(_ROWS))) for b in range(_BANDS)))
     signatures = materialize(gram.groupBy("hash").agg(*minima).select("hash", sketch.alias("sketch"), bands.alias("bands")), f"{path}/signatures")
 
     members = signatures.select("hash", "sketch", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("lines"), F.min("hash").alias("pivot")).where("lines > 1")
+    shared = members.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1")
     members = materialize(members.join(shared, "band"), f"{path}/members")
 
-    # Lines of a small band are compared with each other; in a larger one all are compared with one of them.
     few = members.where(F.col("lines") <= small_band).select("band", "hash", "sketch")
     pairs = few.toDF("band", "a", "a_sketch").join(few.toDF("band", "b", "b_sketch"), "band").where("a < b").drop("band")
     many = members.where(F.col("lines") > small_band)
-    pivots = many.where("hash = pivot").select("band", F.col("hash").alias("a"), F.col("sketch").alias("a_sketch"))
-    others = many.where("hash != pivot").select("band", F.col("hash").alias("b"), F.col("sketch").alias("b_sketch"))
-    pairs = pairs.select("a", "a_sketch", "b", "b_sketch").union(pivots.join(others, "band").drop("band"))
-    differing = "bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441L)"
-    close = pairs.withColumn("x", F.expr("a_sketch ^ b_sketch")).where(f"{_BANDS * _ROWS} - {differing} >= {_least_equal(similarity)}")
-    pairs = materialize(close.select("a", "b").distinct(), f"{path}/pairs")
-
-    return _truly_similar(pairs, lines, shingle, similarity, path)
+    company = many.groupBy("hash").agg(F.sum("lines").alias("company"))
+    hubs = many.join(company, "hash").groupBy("band").agg(F.max(F.struct("company", "hash", "sketch")).alias("hub"))
+    stars = many.join(hubs, "band").where("hash != hub.hash").select("hub.hash", "hub.sketch", "hash", "sketch").toDF(*pairs.columns)
+    pairs = materialize(_close(pairs.union(stars), similarity), f"{path}/pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).union(many.select("hash")).distinct()
+    texts = _texts(materialize(asked, f"{path}/asked"), lines, shingle, f"{path}/texts")
+    found = _truly_similar(pairs, texts, shingle, similarity, f"{path}/similar")
+    if many.isEmpty():
+        return found
+
+    parts = connected_components(lines.sparkSession, found).toDF("hash", "part")
+    placed = materialize(many.join(parts, "hash", "left").select("band", "hash", F.coalesce("part", "hash").alias("part")), f"{path}/placed")
+    apart = placed.groupBy("band").agg((F.min("part") != F.max("part")).alias("apart")).where("apart").select("band")
+    placed = placed.join(apart, "band")
+    sketches = materialize(_long_sketches(texts.join(placed.select("hash").distinct(), "hash", "left_semi"), shingle), f"{path}/sketches")
+    placed = materialize(placed.join(sketches, "hash"), f"{path}/unjoined")
+    # Each line of a band meets the others in one of several tasks.
+    a = placed.select("band", F.pmod("hash", F.lit(_SHARES)).alias("share"), *(F.col(c).alias(f"a_{c}") for c in placed.columns if c != "band"))
+    b = placed.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SHARES - 1).cast("long"))).alias("share"), *(F.col(c).alias(f"b_{c}") for c in placed.columns if c != "band"))
+    differing = " + ".join(f"bit_count(a_w{w} ^ b_w{w})" for w in range(_WORDS))
+    rest = a.join(b, ["band", "share"]).where(f"a_hash < b_hash and a_part != b_part and {differing} <= {_most_differing(similarity)}")
+    rest = materialize(rest.select(F.col("a_hash").alias("a"), F.col("b_hash").alias("b")).distinct(), f"{path}/rest")
+    return found.union(_truly_similar(rest, texts, shingle, similarity, f"{path}/similar-rest"))
 
 
 def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: float = 0.8, least_characters: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,9 +172,6 @@ def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: floa
     empty, and null and empty texts are left as they are. Repeated rows with one
     key are the same document, and lose the same lines; rows with a null key
     neither lose lines nor cause others to.
-
-    Where more than 16 different lines share a band, each is compared with one
-    of them only, so a few similar lines of such large groups can stay.
     """
     path = fresh_work_path(docs.sparkSession, "lines")
     lines = _lines(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))).where(F.char_length("line") >= least_characters)

@@ -124,3 +124,17 @@ def test_similar_lines_equal_all_pairs(spark, tmp_path):
     grams = {r.hash: {r.line[i : i + 8] for i in range(len(r.line) - 7)} for r in table.collect()}
     want = {frozenset((a, b)) for a, b in itertools.combinations(grams, 2) if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])}
     assert got == want and len(want) > 10
+
+
+def test_similar_lines_of_a_large_band_are_joined(spark, tmp_path):
+    shared, lines = prose(1, 50), []
+    for i in range(40):  # lines with a long common passage, similar only in pairs
+        own = prose(200 + i, 9)
+        lines += [f"{shared} {own}", f"{shared} {own} more"]
+    table = spark.createDataFrame([(x,) for x in lines], "line string").selectExpr("xxhash64(line) as hash", "line")
+    links = [(r.a, r.b) for r in line_dedup.similar_lines(table, 8, 0.8, str(tmp_path)).collect()]
+    grams = {r.hash: {r.line[i : i + 8] for i in range(len(r.line) - 7)} for r in table.collect()}
+    every = [(a, b) for a, b in itertools.combinations(grams, 2) if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])]
+    want = grouped(every, grams)
+    assert len(set(want.values())) > 20
+    assert grouped(links, grams) == want
