@@ -22,8 +22,9 @@ def _third(key: str = "doc_id"):
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors, by integer inner product, of every fiftieth vector."""
-    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.expr("transform(embedding, x -> floor(double(x) * 256))").alias("floors"))
-    vectors = vectors.select("id", F.col("floors").cast("array<double>").alias("vector"))
+    # From 2**52 on, doubles are whole; they, infinity and NaN would change in floor(), which returns a long.
+    whole = "transform(embedding, x -> if(abs(double(x) * 256) < 4503599627370496D, double(floor(double(x) * 256)), double(x) * 256))"
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.expr(whole).alias("vector"))
     return topk_search.top_k(vectors, vectors.where("id % 50 = 0"), 5)
 
 

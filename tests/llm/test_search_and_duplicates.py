@@ -8,7 +8,7 @@ import random
 import numpy as np
 import xxhash
 
-from churnlens.llm import line_dedup, simhash, topk_search
+from churnlens.llm import jobs, line_dedup, simhash, topk_search
 from churnlens.llm.components import connected_components
 
 WORDS = "river stone cloud amber fox lamp orbit velvet tiger maple harbor quartz ember willow falcon prism".split()
@@ -42,6 +42,14 @@ def test_top_k_equals_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_nearest_vectors_leave_out_non_finite_ones(spark, tmp_path):
+    rows = [(i, [1.0 + i / 256, -0.5]) for i in range(8)]
+    rows += [(50, [float("inf"), 1.0]), (51, [float("nan"), 9.0]), (52, [float("-inf"), 1.0]), (53, [None, 9.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in jobs.nearest_vectors(spark, str(tmp_path)).collect())
+    assert got == [(0, rank, i, 256 * (256 + i) + 128 * 128) for rank, i in enumerate((7, 6, 5, 4, 3), 1)]
+
+
 def test_top_k_skips_blocks_and_handles_few_rows(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(0, 100, (64, 8)).round()
