@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
+from churnlens.llm.rows import numbered_rows
 from churnlens.session import fresh_work_path, materialize
 
 #: Bands of two minima each find a pair of similarity 0.8 with a chance of 1 - 0.36 ** 8, or 99.97 %.
@@ -46,7 +47,7 @@ def _starts(wide: str, size: int) -> str:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    cut = docs.select("key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    cut = docs.select("rank", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return cut.withColumn("hash", F.xxhash64("line"))
 
 
@@ -169,22 +170,22 @@ def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: floa
     lines linked directly or through others, the first one stays, by key and
     then by place. Lines of fewer than ``least_characters`` characters always
     stay. All rows and other columns stay: a text whose lines all went is
-    empty, and null and empty texts are left as they are. Repeated rows with one
-    key are the same document, and lose the same lines; rows with a null key
-    neither lose lines nor cause others to.
+    empty, and null and empty texts are left as they are. Rows are told apart
+    even if they share a key or have none; those with a null key come last.
     """
     path = fresh_work_path(docs.sparkSession, "lines")
-    lines = _lines(docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))).where(F.char_length("line") >= least_characters)
+    numbered = numbered_rows(docs.drop("removed_lines"), key, f"{path}/rows")
+    lines = _lines(numbered.select("rank", F.col(f"own.`{text}`").alias("text"))).where(F.char_length("line") >= least_characters)
     parts = connected_components(docs.sparkSession, similar_lines(lines.select("hash", "line"), shingle, similarity, path))
 
-    firsts = lines.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("key", "place")).alias("first"))
+    firsts = lines.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("rank", "place")).alias("first"))
     classes = firsts.join(parts.withColumnRenamed("node", "hash"), "hash", "left").where("times > 1 or component is not null")
     classes = materialize(classes.select("hash", F.coalesce("component", "hash").alias("component"), "first"), f"{path}/classes")
     kept = classes.groupBy("component").agg(F.min("first").alias("kept"))
-    kept = materialize(classes.join(kept, "component").select("hash", F.col("kept.key").alias("kept_key"), F.col("kept.place").alias("kept_place")), f"{path}/kept")
-    extra = lines.select("hash", "key", "place").join(kept, "hash").where("key != kept_key or place != kept_place")
-    gone = extra.groupBy("key").agg(F.collect_set("place").alias("places"))
-    rows = docs.drop("removed_lines").select(F.struct("*").alias("own"), F.col(key).alias("key")).join(gone, "key", "left")
+    kept = materialize(classes.join(kept, "component").select("hash", F.col("kept.rank.row").alias("kept_row"), F.col("kept.place").alias("kept_place")), f"{path}/kept")
+    extra = lines.select("hash", "rank.row", "place").join(kept, "hash").where("row != kept_row or place != kept_place")
+    gone = extra.groupBy("row").agg(F.collect_set("place").alias("places"))
+    rows = numbered.select("own", "rank.row").join(gone, "row", "left")
     rest = F.filter(F.split(F.col(f"own.`{text}`"), "\n"), lambda line, place: ~F.array_contains("places", place))
     left = F.when(F.col("places").isNull(), F.col(f"own.`{text}`")).otherwise(F.array_join(rest, "\n"))
     own = [left.alias(c) if c == text else F.col(f"own.`{c}`") for c in docs.columns if c != "removed_lines"]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
+from churnlens.llm.rows import numbered_rows
 from churnlens.session import fresh_work_path, materialize
 
 #: Numbers of blocks, coarse to fine. Fingerprints in an oversized bucket of one
@@ -128,10 +129,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key is the smallest of its near-duplicate group, with all columns.
+    """One row of each near-duplicate group of ``docs``, with all columns: the one with the smallest key.
 
-    Documents with a null key can't be told apart and all stay.
+    Rows are told apart even if they share a key or have none; those with a
+    null key come after all others.
     """
-    found = near_duplicates(docs, shingle_words, max_distance, key=key, text=text)
-    extra = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(extra, key, "left_anti")
+    rows = numbered_rows(docs, key, fresh_work_path(docs.sparkSession, "numbered"))
+    found = near_duplicates(rows, shingle_words, max_distance, key="rank", text=f"own.`{text}`")
+    extra = found.where("rank.row != component_id.row").select("rank.row")
+    return rows.withColumn("row", F.col("rank.row")).join(extra, "row", "left_anti").select("own.*")

@@ -146,3 +146,14 @@ def test_similar_lines_of_a_large_band_are_joined(spark, tmp_path):
     want = grouped(every, grams)
     assert len(set(want.values())) > 20
     assert grouped(links, grams) == want
+
+
+def test_rows_that_share_a_key_are_told_apart(spark):
+    first, other, third = prose(1, 40), prose(2, 40), prose(3, 40)
+    rows = [(1, first), (2, first), (2, other), (2, other), (None, third), (None, third), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = [(1, first), (2, other), (None, third)]
+    assert sorted(map(tuple, simhash.keep_one_per_group(docs).collect()), key=str) == sorted(want, key=str)
+    left = line_dedup.remove_repeated_lines(docs)
+    assert left.count() == len(rows)
+    assert sorted(((r.doc_id, r.text) for r in left.collect() if r.text), key=str) == sorted(want, key=str)
