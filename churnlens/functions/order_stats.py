@@ -7,7 +7,7 @@ distributed:
 
 * :func:`order_statistics` finds exact values at given ranks by narrowing an
   approximate-quantile bracket with exact counts until the bracket is small
-  enough to finish on the driver.
+  enough to count its distinct values in order.
 * :func:`running_totals` assigns rows to value buckets with approximately
   equal row counts, totals each bucket, and runs the window inside each
   bucket with the totals of the buckets before it as an offset.
@@ -64,9 +64,10 @@ def order_statistics(
     ``rank`` in ascending order (ties repeat a value), or None when the rank
     is outside the population. All requests are served by the same passes.
     Every pass is a single distributed aggregation; only bracket bounds,
-    counts and, at the end, the values inside the brackets reach the driver:
-    brackets are narrowed until they hold at most ``max_collect`` values
-    together, each bracket being cut below ``max_band`` values if needed.
+    counts and the answers reach the driver. Brackets are narrowed until they
+    hold at most ``max_collect`` values together, each bracket being cut below
+    ``max_band`` values if needed; then the different values of each bracket
+    are counted and ranked by one task.
     """
     targets = [_Target(value=v, rank=int(r)) for v, r in requests]
     if not targets:
@@ -138,12 +139,18 @@ def _finish(df: DataFrame, targets: list[_Target]) -> None:
     any_band = None
     for g in groups:
         any_band = g[0].in_band() if any_band is None else (any_band | g[0].in_band())
-    rows = df.where(any_band).select(*cols).collect()
+    names = [f"b{i}" for i in range(len(groups))]
+    # A row per band and value; the columns of other bands are null, so that values of any types sort together.
+    split = df.where(any_band).select(*cols).withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(len(groups) - 1))))
+    split = split.select("band", *(F.when(F.col("band") == i, F.col(n)).alias(n) for i, n in enumerate(names)))
+    counts = split.where(" or ".join(f"{n} is not null" for n in names)).groupBy("band", *names).agg(F.count(F.lit(1)).alias("times"))
+    upto = F.sum("times").over(Window.partitionBy("band").orderBy(*names).rowsBetween(Window.unboundedPreceding, 0))
+    asked = " or ".join(f"(band = {i} and upto - times <= {t.rank - t.below} and upto > {t.rank - t.below})" for i, g in enumerate(groups) for t in g)
+    answers = counts.withColumn("upto", upto).where(asked).collect()
     for i, g in enumerate(groups):
-        values = sorted(r[i] for r in rows if r[i] is not None)
         for t in g:
             j = t.rank - t.below
-            t.answer = values[j] if 0 <= j < len(values) else None
+            t.answer = next((r[names[i]] for r in answers if r["band"] == i and r["upto"] - r["times"] <= j < r["upto"]), None)
             t.done = True
 
 

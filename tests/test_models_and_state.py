@@ -265,3 +265,18 @@ def test_newton_sums_agree_with_tree_reduction(spark):
     tree = _sums(encoded, beta, 1.0)
     assert abs(flat[0] - tree[0]) <= 1e-9 * abs(flat[0])
     assert np.allclose(flat[1], tree[1], rtol=1e-9, atol=1e-9) and np.allclose(flat[2], tree[2], rtol=1e-9, atol=1e-6)
+
+
+def test_order_statistics_collect_only_answers(spark, monkeypatch):
+    table = spark.range(4000).selectExpr("int(id % 2) as label", "id / 2 as half")
+    sizes, collect = [], type(table).collect
+
+    def counted(df):
+        rows = collect(df)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(table), "collect", counted)
+    asked = [(F.col("label"), 1999), (F.col("label"), 2000), (F.col("half"), 3), (F.col("half"), 4000)]
+    assert order_statistics(table, asked) == [0, 1, 1.5, None]
+    assert max(sizes) <= len(asked)
