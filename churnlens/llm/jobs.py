@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import chat_format, decontamination, language_id, line_dedup, lm_scoring, packing, secret_scan, simhash, topk_search, toxicity
+from churnlens.llm import chat_format, decontamination, language_id, line_dedup, lm_scoring, packing, secret_scan, simhash, token_counts, topk_search, toxicity
 from churnlens.session import fresh_work_path
 
 
@@ -113,3 +113,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def token_lengths(spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a model's context of ``limit`` tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file or _tokenizer("word_bpe_49k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
