@@ -15,8 +15,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from os.path import commonprefix
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,21 +25,23 @@ from churnlens.session import fresh_work_path, materialize, remove_own_path
 
 #: A word is a run of basic or Western European letters; only A to Z are folded.
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
-_LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 
 
 def word_counts(docs: DataFrame, text: str = "text", least_length: int = 5, least_count: int = 3, held: int = 1 << 18) -> DataFrame:
     """``(word, n)``: the words of all texts that are long and frequent enough, and how often each occurs."""
 
+    def table(found: Counter[str]) -> pd.DataFrame:
+        return pd.DataFrame([x for x in found.items() if len(x[0]) >= least_length], columns=["word", "n"]).astype({"word": "str", "n": "int64"})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
         for batch in batches:
             for value in batch["text"].dropna():
-                found.update(w for w in WORD.findall(value.translate(_LOWER)) if len(w) >= least_length)
+                found.update(WORD.findall(value.encode().lower().decode()))  # bytes: only A-Z change
                 if len(found) > held:
-                    yield pd.DataFrame(found.items(), columns=["word", "n"])
+                    yield table(found)
                     found.clear()
-        yield pd.DataFrame(found.items(), columns=["word", "n"]).astype({"word": "str", "n": "int64"})
+        yield table(found)
 
     parts = docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long")
     return parts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
@@ -47,31 +49,34 @@ def word_counts(docs: DataFrame, text: str = "text", least_length: int = 5, leas
 
 def near_pairs(words: list[str], shorter: int) -> Iterator[tuple[int, int]]:
     """Places ``(a, b)`` in the sorted list ``words`` of different words one edit apart, the first of ``shorter`` characters."""
-    asked = np.array([i for i, w in enumerate(words) if len(w) == shorter])
-    letters = np.zeros((len(words), shorter + 4), dtype=np.uint32)  # a column before and three after the word match no character
-    for i in asked:
-        letters[i, 1 : shorter + 1] = np.frombuffer(words[i].encode("utf-32-le"), dtype=np.uint32)
-    # For each prefix length d of the word at hand: who is within one edit, and the edits to their first d-1, d and d+1 characters.
-    rows = [(asked, np.tile(np.array([9, 0, 1], dtype=np.int8), (len(asked), 1)))]
+    asked = [i for i, w in enumerate(words) if len(w) == shorter]
+    having: dict[tuple[int, str], int] = {}  # asked words with a character at a place, a bit each
+    for bit, i in enumerate(asked):
+        for place in enumerate(words[i]):
+            having[place] = having.get(place, 0) | 1 << bit
+    # For each prefix length d of the word at hand, a band of the edit matrices: the asked words whose first
+    # d - 1, d and d + 1 characters are no edit away from the prefix, and those at most one edit away.
+    every, get = (1 << len(asked)) - 1, having.get
+    rows = [(0, every, 0, 0, every, every)]
     last = ""
     for at, word in enumerate(words):
-        shared = next((k for k, (a, b) in enumerate(zip(last, word)) if a != b), min(len(last), len(word)))
+        shared = len(commonprefix((last, word)))
         del rows[shared + 1 :]
         last = word
         for d in range(len(rows) - 1, len(word)):
-            who, old = rows[-1]
-            if not len(who):
+            same0, same1, same2, near0, near1, near2 = rows[-1]
+            if not near0 | near1 | near2:
                 break
-            new = old + (letters[who, d : d + 3] != ord(word[d]))
-            new[:, 0] = np.minimum(new[:, 0], old[:, 1] + 1)
-            new[:, 1] = np.minimum(np.minimum(new[:, 1], old[:, 2] + 1), new[:, 0] + 1)
-            new[:, 2] = np.minimum(new[:, 2], new[:, 1] + 1)
-            close = new.min(axis=1) <= 1
-            rows.append((who[close], new[close]))
+            c = word[d]
+            before, here, after = get((d - 1, c), 0), get((d, c), 0), get((d + 1, c), 0)
+            now0, now1, now2 = same0 & before, same1 & here, same2 & after
+            rows.append((now0, now1, now2, near0 & before | same0 | same1, near1 & here | same1 | same2 | now0, near2 & after | same2 | now1))
         else:
-            who, edits = rows[-1]
-            for other in who[edits[:, shorter - len(word) + 1] == 1]:
-                yield int(other), at
+            place = shorter - len(word) + 1
+            found = rows[-1][place + 3] & ~rows[-1][place]
+            while found:
+                yield asked[(found & -found).bit_length() - 1], at
+                found &= found - 1
 
 
 def _halves(first: str, last: str, shorter: str) -> str:
