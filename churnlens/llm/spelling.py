@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from os.path import commonprefix
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,16 +89,17 @@ def _halves(first: str, last: str, shorter: str) -> str:
 def near_words(words: DataFrame, path: str, group_limit: int = 5000) -> DataFrame:
     """``(word, near, near_n)`` for each word of ``words(word, n)`` and each other one that is one edit away."""
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shorter, members in zip(batch["shorter"], batch["members"]):
-                members = sorted((m["word"], m["n"]) for m in members)
+            for shorter, members in zip(batch["shorter"].to_pylist(), batch["members"]):  # only one group at a time as Python objects
+                members = sorted(zip(*(members.values.field(k).to_pylist() for k in ("word", "n"))))
                 found = []
                 for a, b in near_pairs([w for w, _ in members], shorter):
                     found.append((members[a][0], *members[b]))
                     if len(members[b][0]) > shorter:  # pairs of equal length come up both ways
                         found.append((members[b][0], *members[a]))
-                yield pd.DataFrame(found, columns=["word", "near", "near_n"]).astype({"word": "str", "near": "str", "near_n": "int64"})
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["word", "near", "near_n"])
 
     def keyed(rows: DataFrame) -> DataFrame:
         key = F.expr("xxhash64(shorter, first, last, left(word, first), right(word, last))")
@@ -112,7 +114,7 @@ def near_words(words: DataFrame, path: str, group_limit: int = 5000) -> DataFram
         sizes = materialize(groups.where("size > 1 and longer = 0"), f"{path}/sizes-{step}")
         ready = sizes.where(F.col("whole") | (F.col("size") <= group_limit)).select("shorter", "key")
         members = todo.join(ready, ["shorter", "key"]).groupBy("shorter", "key").agg(F.collect_list(F.struct("word", "n")).alias("members"))
-        found.append(materialize(members.select("shorter", "members").mapInPandas(pairs, "word string, near string, near_n long"), f"{path}/near-{step}"))
+        found.append(materialize(members.select("shorter", "members").mapInArrow(pairs, "word string, near string, near_n long"), f"{path}/near-{step}"))
         large = sizes.where(~F.col("whole") & (F.col("size") > group_limit)).select("shorter", "key")
         if large.isEmpty():
             break
