@@ -1,8 +1,7 @@
 """Keeping the current-orders table and the feature table up to date.
 
-Both build on :mod:`churnlens.streaming.state`: the current orders live in a
-table partitioned by block of order ids, so a batch of new and corrected
-rows rewrites only the blocks it touches.
+Both build on :mod:`churnlens.streaming.orders`, which stores only what each
+batch of new and corrected rows changes.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators.features import customer_features, customer_profile
-from churnlens.session import materialize
+from churnlens.session import fresh_work_path, materialize, remove_own_path
 from churnlens.sources.tables import table_path
 from churnlens.streaming.orders import OrderFeedState
 
@@ -53,15 +52,15 @@ class FeatureRefresher:
     order, as the order feed does.
     """
 
-    def __init__(self, spark: SparkSession, root: str, customer_block: int = 100_000):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state = OrderFeedState(spark, f"{self.root}/state", maintain=("customer_order_state",), customer_block=customer_block)
+        self.state = OrderFeedState(spark, f"{self.root}/state")
         self.marks_path = f"{self.root}/marks"
         self.features_path = table_path(self.root, "customer_ml_features")
 
     def high_water_mark(self) -> dt.datetime | None:
-        if not self.state.current.exists():
+        if not self.state.exists():
             return None
         try:
             marks = self.spark.read.schema(MARKS_SCHEMA).parquet(self.marks_path)
@@ -72,13 +71,15 @@ class FeatureRefresher:
     def run(self, customers: DataFrame, feed: DataFrame, as_of: dt.date) -> DataFrame:
         mark = self.high_water_mark()
         new = feed if mark is None else feed.where(F.col("ingested_at") > F.lit(mark))
-        new = materialize(new, f"{self.root}/incoming/{dt.datetime.now():%Y%m%dT%H%M%S%f}")
+        arrived = fresh_work_path(self.spark, "arrived")
+        new = materialize(new, arrived)
         stats = new.agg(F.count(F.lit(1)).alias("n"), F.max("ingested_at").alias("mark")).first()
         if stats["n"]:
             self.state.apply(new)
             row = [(f"{stats['mark']}", stats["mark"], int(stats["n"]), dt.datetime.now())]
             self.spark.createDataFrame(row, MARKS_SCHEMA).write.mode("append").parquet(self.marks_path)
-        totals = self.state.customers.read().select(
+        remove_own_path(self.spark, arrived)
+        totals = self.state.customer_totals().select(
             "customer_id",
             F.col("order_count").alias("total_orders"),
             F.col("total_value").alias("total_spent"),

@@ -11,16 +11,14 @@ from churnlens.plans.context import DEFAULT_AS_OF, ShopContext
 from churnlens.streaming.orders import OrderFeedState
 
 
-def merge_order_corrections(
-    spark: SparkSession, orders_root: str, batch: DataFrame, order_block: int = 1_000_000
-) -> DataFrame:
+def merge_order_corrections(spark: SparkSession, orders_root: str, batch: DataFrame) -> DataFrame:
     """Upsert new and corrected order rows into the orders table kept under ``orders_root``.
 
     The table keeps the latest delivered version of each order; only the
-    blocks of order ids the batch touches are rewritten. Returns every
+    orders that the batch changes are written. Returns every
     current order with what it underwent: inserted, updated or unchanged.
     """
-    state = OrderFeedState(spark, orders_root, maintain=(), order_block=order_block)
+    state = OrderFeedState(spark, orders_root)
     return merge_order_batch(state, batch)
 
 
@@ -30,7 +28,6 @@ def incremental_feature_refresh(
     root: str,
     as_of: dt.date = DEFAULT_AS_OF,
     feed: DataFrame | None = None,
-    customer_block: int = 100_000,
 ) -> DataFrame:
     """Bring the feature table under ``root`` up to date with the order feed.
 
@@ -39,5 +36,5 @@ def incremental_feature_refresh(
     the new mark and rewrites the feature table; returns it.
     """
     ctx = ShopContext(spark, location, as_of)
-    refresher = FeatureRefresher(spark, root, customer_block=customer_block)
+    refresher = FeatureRefresher(spark, root)
     return refresher.run(ctx.tables.customers, ctx.tables.shop_orders if feed is None else feed, as_of)

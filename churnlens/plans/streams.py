@@ -12,51 +12,34 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from churnlens.functions.current import unique_customers
 from churnlens.operators import modeling
 from churnlens.operators.logistic import LogisticModel
 from churnlens.functions.numeric import exact_mean_double
 from churnlens.plans.context import DEFAULT_AS_OF
-from churnlens.streaming.orders import OrderFeedState, run_order_stream
-from churnlens.streaming.state import PART, PartitionedTable
+from churnlens.streaming.orders import OrderFeedState, Rescore, run_order_stream
 
-SCORES_SCHEMA = "customer_id bigint, churn_prediction int, churn_probability double, last_order_date date, scored_batch bigint"
 
-
-def stream_ingest_orders(
-    spark: SparkSession, landing: str, root: str, files_per_batch: int = 1, order_block: int = 1_000_000
-) -> DataFrame:
-    """Maintain the current-orders table from the feed; returns it."""
-    state = OrderFeedState(spark, f"{root}/state", maintain=(), order_block=order_block)
+def stream_ingest_orders(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
+    """Maintain the current orders from the feed; returns them."""
+    state = OrderFeedState(spark, f"{root}/state")
     run_order_stream(spark, landing, f"{root}/checkpoint", state, files_per_batch)
     return state.current_orders()
 
 
-def streaming_daily_revenue(
-    spark: SparkSession, landing: str, root: str, files_per_batch: int = 1, order_block: int = 1_000_000
-) -> DataFrame:
+def streaming_daily_revenue(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Maintain daily orders, revenue and distinct buyers from the feed; returns the daily table."""
-    state = OrderFeedState(spark, f"{root}/state", maintain=("daily_revenue",), order_block=order_block)
+    state = OrderFeedState(spark, f"{root}/state")
     run_order_stream(spark, landing, f"{root}/checkpoint", state, files_per_batch)
     return state.daily_revenue()
 
 
-def stream_customer_order_state(
-    spark: SparkSession,
-    landing: str,
-    root: str,
-    files_per_batch: int = 1,
-    order_block: int = 1_000_000,
-    customer_block: int = 100_000,
-) -> DataFrame:
+def stream_customer_order_state(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Maintain per-customer order totals and dates from the feed; returns the state table."""
-    state = OrderFeedState(
-        spark, f"{root}/state", maintain=("customer_order_state",), order_block=order_block, customer_block=customer_block
-    )
+    state = OrderFeedState(spark, f"{root}/state")
     run_order_stream(spark, landing, f"{root}/checkpoint", state, files_per_batch)
-    return state.customer_order_state()
+    return state.customer_totals().drop("valued_orders")
 
 
 def score_customers_from_state(
@@ -96,38 +79,25 @@ def realtime_churn_scoring(
     model_path: str,
     as_of: dt.date = DEFAULT_AS_OF,
     files_per_batch: int = 1,
-    customer_block: int = 100_000,
 ) -> DataFrame:
     """Re-score customers as their orders arrive, with a stored churn model.
 
-    After each micro-batch the customers whose orders changed are scored
-    from their updated order state and demographics, and their rows in the
-    score table (partitioned by customer block) are replaced. Customers
-    without any order keep no streaming score; the batch scores cover them.
-    Returns the score table.
+    With each micro-batch the customers whose orders changed are scored from
+    their new order totals and demographics. Scores are stored in one step
+    with the orders, so a stop never leaves a customer with an old score.
+    Customers without any order keep no streaming score; the batch scores
+    cover them. Returns the score table.
     """
     model = LogisticModel.load(spark, model_path)
-    state = OrderFeedState(spark, f"{root}/state", maintain=("customer_order_state",), customer_block=customer_block)
+    state = OrderFeedState(spark, f"{root}/state")
 
-    def block():
-        return F.floor(F.col("customer_id") / F.lit(customer_block)).cast("long")
+    def rescore(batch_id: int) -> Rescore:
+        def scored(touched: DataFrame, totals: DataFrame) -> DataFrame:
+            # A customer who lost all orders gets a row without a score, which ends the earlier one.
+            fresh = touched.join(score_customers_from_state(model, customers, totals, as_of), "customer_id", "left")
+            return fresh.withColumn("scored_batch", F.lit(batch_id).cast("bigint"))
 
-    scores = PartitionedTable(spark, f"{root}/scores", StructType.fromDDL(SCORES_SCHEMA), "customer_id", block)
+        return scored
 
-    def rescore(changes: DataFrame, batch_id: int) -> None:
-        touched = (
-            changes.select(F.col("customer_id"))
-            .unionByName(changes.select(F.col("old_customer_id").alias("customer_id")))
-            .where(F.col("customer_id").isNotNull())
-            .distinct()
-        )
-        totals = state.customers.read().join(touched, "customer_id", "left_semi")
-        fresh = score_customers_from_state(model, customers, totals, as_of).withColumn(
-            "scored_batch", F.lit(batch_id).cast("bigint")
-        ).withColumn(PART, block())
-        parts = sorted(r[PART] for r in touched.select(block().alias(PART)).distinct().collect())
-        kept = scores.in_parts(parts).where(F.col("customer_id").isNotNull()).join(touched, "customer_id", "left_anti")
-        scores.replace_parts(kept.unionByName(fresh.select(*kept.columns)), parts)
-
-    run_order_stream(spark, landing, f"{root}/checkpoint", state, files_per_batch, on_batch=rescore)
-    return scores.read()
+    run_order_stream(spark, landing, f"{root}/checkpoint", state, files_per_batch, rescore)
+    return state.scores()

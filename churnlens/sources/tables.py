@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.sources.commits import current_path
 from churnlens.sources.schemas import SCHEMAS
 
 
@@ -27,7 +28,7 @@ def load_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     and column pruning and filter pushdown reach the Parquet scan.
     """
     schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(location, name))
+    df = spark.read.schema(schema).parquet(current_path(spark, table_path(location, name)))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.sources.commits import replace_table
 from churnlens.sources.schemas import CHURN_PREDICTIONS, MODEL_RUNS
 
 
@@ -31,11 +32,11 @@ def save_predictions(scores: DataFrame, path: str, scored_at: dt.datetime) -> Da
     """Replace the predictions table at ``path`` with ``scores`` stamped ``scored_at``.
 
     ``scores`` has customer_id, churn_prediction and churn_probability. The
-    declared schema is kept. Returns the table as read back.
+    declared schema is kept. The table changes in one step: a run that stops
+    on the way leaves the old scores. Returns the table as read back.
     """
     stamped = scores.withColumn("prediction_date", F.lit(scored_at).cast("timestamp_ntz"))
-    write_table(conform(stamped, CHURN_PREDICTIONS), path, "overwrite")
-    return scores.sparkSession.read.schema(CHURN_PREDICTIONS).parquet(path)
+    return replace_table(conform(stamped, CHURN_PREDICTIONS), path)
 
 
 @dataclass(frozen=True)

@@ -1,153 +1,184 @@
-"""Structured Streaming over the order feed.
-
-The feed lands as Parquet files in arrival order. A file-source stream with
-the declared schema reads them in micro-batches and ``foreachBatch`` applies
-each batch to the state tables of :class:`OrderFeedState`:
-
-* ``current_orders``: the latest delivered version of every order, by block
-  of order ids;
-* ``daily_revenue``: orders, revenue and distinct buyers per order date,
-  recomputed for the order months a batch touches from a copy of the
-  current orders partitioned by month;
-* ``customer_order_state``: order count, value total and first and last
-  order date per customer, recomputed for the customer blocks a batch
-  touches from a copy partitioned by customer block.
-
-Late rows of any age and corrections are applied, since every update is a
-comparison with the stored version rather than a watermark. The checkpoint
-records which files were processed; with idempotent updates, a restart after
-a failure neither loses nor double counts rows.
+"""Order tables kept up to date from the order feed.
+
+:class:`OrderFeedState` stores what changed, not what is: every batch adds one
+folder with the orders that it changed, each with the version that it
+replaces, and with the differences that they make to the orders and values of
+each customer's days. Current orders, daily revenue and customer totals are
+sums over these folders. The work and the rows written for a batch follow the
+number of its orders, and a batch of any size is in all tables or in none.
+
+A row counts only if it is newer than the stored version of its order. So late
+rows and corrections of any age apply, and a batch that is repeated after a
+stop changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegerType, LongType, StructField, StructType
 
+from churnlens.functions.current import latest_per_key
+from churnlens.session import materialize, remove_own_path
+from churnlens.sources.commits import CommitLog
 from churnlens.sources.schemas import SHOP_ORDERS
-from churnlens.streaming.state import PART, PartitionedTable, apply_changes, upsert_latest
 
-DAILY_REVENUE_SCHEMA = "order_date date, orders bigint, revenue decimal(20,2), customers bigint"
-CUSTOMER_STATE_SCHEMA = (
-    "customer_id bigint, order_count bigint, total_value decimal(20,2), valued_orders bigint, "
-    "first_order_date date, last_order_date date"
-)
-MAINTAINED = ("daily_revenue", "customer_order_state")
+ORDER_COLUMNS = SHOP_ORDERS.fieldNames()
+OLD_COLUMNS = [f"old_{c}" for c in ORDER_COLUMNS]
+CHANGES_SCHEMA = StructType([*SHOP_ORDERS.fields, *(StructField(f"old_{f.name}", f.dataType) for f in SHOP_ORDERS.fields)])
 
 
-def _struct(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def _schema(**types: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
-def _month_part(col: str = "order_date"):
-    return lambda: (F.year(F.col(col)) * 100 + F.month(F.col(col))).cast("long")
+DAYS_SCHEMA = _schema(order_date=DateType(), customer_id=LongType(), orders=LongType(), valued_orders=LongType(), value=DecimalType(20, 2))
+SCORES_SCHEMA = _schema(customer_id=LongType(), churn_prediction=IntegerType(), churn_probability=DoubleType(), last_order_date=DateType(), scored_batch=LongType())
 
+#: Scores of the touched customers, given their ids and their order totals.
+Rescore = Callable[[DataFrame, DataFrame], DataFrame]
 
-def _block_part(col: str, size: int):
-    return lambda: F.coalesce(F.floor(F.col(col) / F.lit(size)), F.lit(-1)).cast("long")
 
+def _summed(days: DataFrame) -> DataFrame:
+    """One row per day and customer with orders, from rows that add and take away."""
+    sums = days.groupBy("order_date", "customer_id").agg(
+        F.sum("orders").alias("orders"), F.sum("valued_orders").alias("valued_orders"), F.sum("value").cast("decimal(20,2)").alias("value")
+    )
+    return sums.where("orders > 0")
 
-class OrderFeedState:
-    """The state tables the order stream maintains, under one root folder."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        maintain: Iterable[str] = MAINTAINED,
-        order_block: int = 1_000_000,
-        customer_block: int = 100_000,
-    ):
-        self.spark = spark
-        self.maintain = set(maintain)
-        orders = SHOP_ORDERS
-        self.current = PartitionedTable(spark, f"{root}/current_orders", orders, "order_id", _block_part("order_id", order_block))
-        self.by_month = PartitionedTable(spark, f"{root}/orders_by_month", orders, "order_id", _month_part())
-        self.by_customer = PartitionedTable(
-            spark, f"{root}/orders_by_customer", orders, "order_id", _block_part("customer_id", customer_block)
-        )
-        self.daily = PartitionedTable(spark, f"{root}/daily_revenue", _struct(DAILY_REVENUE_SCHEMA), "order_date", _month_part())
-        self.customers = PartitionedTable(
-            spark, f"{root}/customer_order_state", _struct(CUSTOMER_STATE_SCHEMA), "customer_id", _block_part("customer_id", customer_block)
+
+def _differences(changes: DataFrame) -> DataFrame:
+    """What changed orders take from and add to the days of their customers."""
+
+    def days(prefix: str, sign: int) -> DataFrame:
+        value = F.col(f"{prefix}order_value")
+        return changes.where(f"{prefix}order_id is not null").select(
+            F.col(f"{prefix}order_date").alias("order_date"),
+            F.col(f"{prefix}customer_id").alias("customer_id"),
+            F.lit(sign).cast("long").alias("orders"),
+            F.when(value.isNotNull(), sign).otherwise(0).cast("long").alias("valued_orders"),
+            (F.coalesce(value, F.lit(0)) * sign).cast("decimal(20,2)").alias("value"),
         )
 
-    def apply(self, batch: DataFrame) -> DataFrame:
-        """Apply one batch of feed rows; returns the changed orders."""
-        return upsert_latest(self.current, batch, before_commit=self._derive)
-
-    def _derive(self, changes: DataFrame) -> None:
-        if "daily_revenue" in self.maintain:
-            months = apply_changes(self.by_month, changes)
-            rows = (
-                self.by_month.in_parts(months)
-                .where(F.col("order_id").isNotNull())
-                .groupBy(PART, "order_date")
-                .agg(
-                    F.count(F.lit(1)).alias("orders"),
-                    F.sum("order_value").cast("decimal(20,2)").alias("revenue"),
-                    F.countDistinct("customer_id").alias("customers"),
-                )
-            )
-            self.daily.replace_parts(rows, months)
-        if "customer_order_state" in self.maintain or "scores" in self.maintain:
-            blocks = apply_changes(self.by_customer, changes)
-            rows = (
-                self.by_customer.in_parts(blocks)
-                .where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
-                .groupBy(PART, "customer_id")
-                .agg(
-                    F.count(F.lit(1)).alias("order_count"),
-                    F.sum("order_value").cast("decimal(20,2)").alias("total_value"),
-                    F.count("order_value").alias("valued_orders"),
-                    F.min("order_date").alias("first_order_date"),
-                    F.max("order_date").alias("last_order_date"),
-                )
-            )
-            self.customers.replace_parts(rows, blocks)
-            self.last_customer_blocks = blocks
+    sums = days("", 1).unionByName(days("old_", -1)).groupBy("order_date", "customer_id")
+    return sums.agg(*(F.sum(c).cast(DAYS_SCHEMA[c].dataType).alias(c) for c in ("orders", "valued_orders", "value")))
+
+
+class OrderFeedState:
+    """The order tables under ``root``, changed a batch at a time.
+
+    After ``fold_after`` batches their folders are folded into one, so that
+    readers never meet more.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fold_after: int = 24):
+        self.spark = spark
+        self.log = CommitLog(spark, root)
+        self.fold_after = fold_after
+        self._folded: tuple[str, ...] = ()
+
+    def _rows(self, table: str, schema: StructType, folders: tuple[str, ...] | None = None) -> DataFrame:
+        folders = self.log.last().folders if folders is None else folders
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.log.path(f)}/{table}" for f in folders))
+
+    def exists(self) -> bool:
+        return bool(self.log.last().folders)
+
+    def apply(self, batch: DataFrame, rescore: Rescore | None = None) -> DataFrame:
+        """Apply feed rows; return the changed orders, with the version each replaces in ``old_`` columns (null for a new order).
+
+        ``rescore`` gets the ids and the new totals of the customers whose
+        orders changed; the scores it returns are stored with the batch.
+        """
+        before = self.log.last()
+        folder = self.log.new_folder()
+        path = self.log.path(folder)
+        incoming = materialize(latest_per_key(batch.select(*ORDER_COLUMNS), ["order_id"], [F.col("ingested_at").desc()]), f"{path}/incoming")
+        ids = incoming.agg(F.min("order_id").alias("low"), F.max("order_id").alias("high")).first()
+        # Folders are sorted by order, so that the range of ids skips most of what is stored.
+        stored = self._rows("changes", CHANGES_SCHEMA, before.folders).where(F.col("order_id").between(ids.low, ids.high)).select(*ORDER_COLUMNS)
+        old = latest_per_key(stored.join(incoming.select("order_id"), "order_id", "left_semi"), ["order_id"], [F.col("ingested_at").desc()])
+        old = old.toDF(*(f"old_{c}" for c in old.columns))
+        changes = incoming.join(old, F.col("order_id") == F.col("old_order_id"), "left").where("old_order_id is null or ingested_at > old_ingested_at")
+        changes = materialize(changes.select(*ORDER_COLUMNS, *OLD_COLUMNS).repartitionByRange("order_id").sortWithinPartitions("order_id"), f"{path}/changes")
+        materialize(_differences(changes), f"{path}/days")
+        folders = (*before.folders, folder)
+        scores = self.spark.createDataFrame([], SCORES_SCHEMA)
+        if rescore:
+            touched = changes.select(F.explode(F.array("customer_id", "old_customer_id")).alias("customer_id")).where("customer_id is not null").distinct()
+            days = self._rows("days", DAYS_SCHEMA, folders).join(touched, "customer_id", "left_semi")
+            scores = rescore(touched, self._customer_totals(days))
+        materialize(scores.select(*SCORES_SCHEMA.fieldNames()), f"{path}/scores")
+        after = self.log.add(before, folders)
+        remove_own_path(self.spark, f"{path}/incoming")
+        if len(folders) > self.fold_after:
+            self._fold(after)
+        return changes
+
+    def _fold(self, before) -> None:
+        """Replace all folders by one with their current rows."""
+        folder = self.log.new_folder()
+        path = self.log.path(folder)
+        orders = self.current_orders().select("*", *(F.lit(None).cast(f.dataType).alias(f"old_{f.name}") for f in SHOP_ORDERS.fields))
+        materialize(orders.repartitionByRange("order_id").sortWithinPartitions("order_id"), f"{path}/changes")
+        materialize(_summed(self._rows("days", DAYS_SCHEMA)), f"{path}/days")
+        materialize(self._latest_scores(), f"{path}/scores")
+        self.log.add(before, (folder,))
+        self.log.forget(self._folded)  # those of this fold may still be read
+        self._folded = before.folders
 
     def current_orders(self) -> DataFrame:
-        return self.current.read()
+        """The latest delivered version of every order."""
+        return latest_per_key(self._rows("changes", CHANGES_SCHEMA).select(*ORDER_COLUMNS), ["order_id"], [F.col("ingested_at").desc()])
 
     def daily_revenue(self) -> DataFrame:
-        return self.daily.read()
+        """Orders, revenue (null if no order has a value) and different buyers per order date."""
+        return _summed(self._rows("days", DAYS_SCHEMA)).groupBy("order_date").agg(
+            F.sum("orders").alias("orders"),
+            F.when(F.sum("valued_orders") > 0, F.sum("value")).cast("decimal(20,2)").alias("revenue"),
+            F.count("customer_id").alias("customers"),
+        )
 
-    def customer_order_state(self) -> DataFrame:
-        return self.customers.read().select(
-            "customer_id", "order_count", "total_value", "first_order_date", "last_order_date"
+    @staticmethod
+    def _customer_totals(days: DataFrame) -> DataFrame:
+        return _summed(days).where("customer_id is not null").groupBy("customer_id").agg(
+            F.sum("orders").alias("order_count"),
+            F.when(F.sum("valued_orders") > 0, F.sum("value")).cast("decimal(20,2)").alias("total_value"),
+            F.sum("valued_orders").alias("valued_orders"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
         )
 
+    def customer_totals(self) -> DataFrame:
+        """Order count, value total, count of orders with a value and first and last order date per customer."""
+        return self._customer_totals(self._rows("days", DAYS_SCHEMA))
 
-def run_order_stream(
-    spark: SparkSession,
-    landing: str,
-    checkpoint: str,
-    state: OrderFeedState,
-    files_per_batch: int = 1,
-    on_batch=None,
-) -> StreamingQuery:
+    def _latest_scores(self) -> DataFrame:
+        return latest_per_key(self._rows("scores", SCORES_SCHEMA), ["customer_id"], [F.col("scored_batch").desc()])
+
+    def scores(self) -> DataFrame:
+        """The latest score of every customer with orders."""
+        return self._latest_scores().where("churn_prediction is not null")
+
+
+def run_order_stream(spark: SparkSession, landing: str, checkpoint: str, state: OrderFeedState, files_per_batch: int = 1, rescore: Callable[[int], Rescore] | None = None) -> StreamingQuery:
     """Process every feed file under ``landing`` not yet in ``checkpoint``, then stop.
 
     Runs with the available-now trigger, so a scheduled job picks up exactly
     the files that arrived since its last run; ``files_per_batch`` bounds the
-    size of each micro-batch.
+    size of each micro-batch. ``rescore`` gives the scoring function of a
+    batch, by its number.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = state.apply(batch)
-        if on_batch is not None:
-            on_batch(changes, batch_id)
+        state.apply(batch, rescore and rescore(batch_id))
 
     stream = spark.readStream.schema(SHOP_ORDERS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query

@@ -18,9 +18,7 @@ from churnlens.functions.order_stats import nth_largest, order_statistics, runni
 from churnlens.operators import evaluation, modeling
 from churnlens.operators.logistic import LogisticModel, newton_l2_logistic
 from churnlens.session import fresh_work_path
-from churnlens.sources.schemas import SHOP_ORDERS
 from churnlens.sources.writers import ModelRun, log_model_run, save_predictions
-from churnlens.streaming.state import PartitionedTable, upsert_latest
 
 from .compare import assert_same_rows
 
@@ -209,26 +207,6 @@ def test_predictions_replace_and_log_appends(spark):
     assert (rows[0]["accuracy"], rows[0]["f1_score"]) == (Decimal("0.9123"), Decimal("0.7742"))
 
 
-def test_upsert_is_idempotent_and_keeps_newest(spark):
-    table = PartitionedTable(
-        spark, fresh_work_path(spark, "orders") + "/t", SHOP_ORDERS, "order_id", lambda: F.floor(F.col("order_id") / 2).cast("long")
-    )
-
-    def rows(items):
-        return spark.createDataFrame(
-            [(o, c, dt.date(2025, 1, 1), "UPI", Decimal(v), dt.datetime(2025, 1, 1, h)) for o, c, v, h in items], SHOP_ORDERS
-        )
-
-    upsert_latest(table, rows([(1, 10, "5.00", 1), (2, 10, "6.00", 1), (3, 11, "7.00", 1)]))
-    changes = upsert_latest(table, rows([(1, 10, "9.00", 3), (2, 10, "1.00", 0)]))
-    assert [r["order_id"] for r in changes.collect()] == [1]
-    first = sorted(map(tuple, table.read().collect()))
-    upsert_latest(table, rows([(1, 10, "9.00", 3), (2, 10, "1.00", 0)]))
-    assert sorted(map(tuple, table.read().collect())) == first
-    values = {r["order_id"]: r["order_value"] for r in table.read().collect()}
-    assert values == {1: Decimal("9.00"), 2: Decimal("6.00"), 3: Decimal("7.00")}
-
-
 def test_label_fill_and_one_hot(spark):
     from churnlens.operators.features import churn_label
 

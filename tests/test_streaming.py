@@ -11,8 +11,13 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from churnlens.session import fresh_work_path
+from churnlens.sources.commits import CommitLog
 from churnlens.sources.schemas import SHOP_ORDERS
+from churnlens.sources.tables import load_table, table_path
+from churnlens.sources.writers import save_predictions
 from churnlens.streaming.orders import OrderFeedState, run_order_stream
 
 D1, D2 = dt.date(2025, 5, 1), dt.date(2025, 6, 2)
@@ -44,7 +49,7 @@ def test_stream_applies_corrections_late_rows_and_restarts(spark):
     ])
 
     def run():
-        state = OrderFeedState(spark, f"{root}/state", customer_block=5)
+        state = OrderFeedState(spark, f"{root}/state")
         run_order_stream(spark, landing, f"{root}/checkpoint", state)
         return state
 
@@ -63,7 +68,97 @@ def test_stream_applies_corrections_late_rows_and_restarts(spark):
     }
     daily = {r["order_date"]: (r["orders"], r["revenue"], r["customers"]) for r in state.daily_revenue().collect()}
     assert daily == {D1: (1, Decimal("50.00"), 1), D2: (3, Decimal("190.00"), 2)}
-    customers = {r["customer_id"]: (r["order_count"], r["total_value"]) for r in state.customer_order_state().collect()}
+    customers = {r["customer_id"]: (r["order_count"], r["total_value"]) for r in state.customer_totals().collect()}
     assert customers == {10: (1, Decimal("50.00")), 11: (2, Decimal("120.00")), 12: (1, Decimal("70.00"))}
     again = run()
     assert sorted(map(tuple, again.daily_revenue().collect())) == sorted(map(tuple, state.daily_revenue().collect()))
+
+
+def feed_rows(spark, rows):
+    return spark.createDataFrame([(o, c, d, "UPI", v and Decimal(v), ts(h)) for o, c, d, v, h in rows], SHOP_ORDERS)
+
+
+def tables_of(state):
+    return [sorted(map(str, t.collect())) for t in (state.current_orders(), state.daily_revenue(), state.customer_totals())]
+
+
+def test_batches_repeat_and_fold_without_effect(spark):
+    state = OrderFeedState(spark, fresh_work_path(spark, "state"), fold_after=2)
+    assert not state.exists() and state.current_orders().count() == 0
+    batches = [
+        [(1, 10, D1, "5.00", 1), (2, 10, D1, "6.00", 1), (3, 11, D1, None, 1)],
+        [(1, 12, D2, "9.00", 3), (2, 10, D1, "1.00", 0)],
+        [(1, None, D2, None, 4), (4, 11, D2, "2.00", 4)],
+        [(3, 10, D1, "7.00", 5)],
+    ]
+    changed = [sorted(r.order_id for r in state.apply(feed_rows(spark, rows)).collect()) for rows in batches]
+    assert changed == [[1, 2, 3], [1], [1, 4], [3]]
+    assert len(state.log.last().folders) <= 2
+    want = OrderFeedState(spark, fresh_work_path(spark, "state"))
+    want.apply(feed_rows(spark, [r for rows in batches for r in rows]))
+    assert tables_of(state) == tables_of(want)
+    assert state.apply(feed_rows(spark, batches[1])).count() == 0
+    assert tables_of(state) == tables_of(want)
+
+
+def test_a_stop_at_any_step_leaves_whole_tables(spark, monkeypatch):
+    """Stops before each write of a batch: the tables stay as they were, and the repeated batch applies in full."""
+    from churnlens.streaming import orders
+
+    first, second = [(1, 10, D1, "5.00", 1), (2, 11, D1, "6.00", 1)], [(1, 11, D2, "9.00", 3)]
+    whole = OrderFeedState(spark, fresh_work_path(spark, "state"))
+    whole.apply(feed_rows(spark, first))
+    before = tables_of(whole)
+    write, create = orders.materialize, CommitLog.add
+    for stop in range(5):
+        left = [stop]
+
+        def stopping(call):
+            def run(*args):
+                if not left[0]:
+                    raise InterruptedError
+                left[0] -= 1
+                return call(*args)
+
+            return run
+
+        monkeypatch.setattr(orders, "materialize", stopping(write))
+        monkeypatch.setattr(CommitLog, "add", stopping(create))
+        with pytest.raises(InterruptedError):
+            whole.apply(feed_rows(spark, second))
+        monkeypatch.undo()
+        assert tables_of(OrderFeedState(spark, whole.log.root)) == before
+    assert whole.apply(feed_rows(spark, second)).count() == 1
+    once = OrderFeedState(spark, fresh_work_path(spark, "state"))
+    once.apply(feed_rows(spark, first + second))
+    assert tables_of(whole) == tables_of(once)
+
+
+def test_predictions_are_replaced_in_one_step(spark, monkeypatch):
+    location = fresh_work_path(spark, "shop")
+    path = table_path(location, "churn_predictions")
+
+    def scores(p):
+        return spark.createDataFrame([(1, 1, Decimal(p))], "customer_id bigint, churn_prediction int, churn_probability decimal(5,4)")
+
+    def stored():
+        return [str(r.churn_probability) for r in load_table(spark, location, "churn_predictions").collect()]
+
+    scores("0.1000").selectExpr("*", "timestamp_ntz'2025-07-01' as prediction_date").write.parquet(path)
+    assert stored() == ["0.1000"]  # a plain table, as other tools write it
+    save_predictions(scores("0.2000"), path, dt.datetime(2025, 7, 1))
+    assert stored() == ["0.2000"]
+    monkeypatch.setattr(CommitLog, "add", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        save_predictions(scores("0.3000"), path, dt.datetime(2025, 7, 1))
+    monkeypatch.undo()
+    assert stored() == ["0.2000"]
+    log = CommitLog(spark, path)
+    fs, torn = log._file(f"{log.last().number + 1:012d}")
+    fs.create(torn, False).close()  # a commit whose writer stopped
+    assert stored() == ["0.2000"]
+    old = log.last()
+    assert save_predictions(scores("0.4000"), path, dt.datetime(2025, 7, 1)).count() == 1
+    with pytest.raises(RuntimeError):
+        log.add(old, old.folders)
+    assert stored() == ["0.4000"]
