@@ -11,6 +11,7 @@ distributed:
 * :func:`running_totals` assigns rows to value buckets with approximately
   equal row counts, totals each bucket, and runs the window inside each
   bucket with the totals of the buckets before it as an offset.
+* :func:`strictly_below` counts, for every row, the rows with a smaller value.
 * :func:`broadcast_if_small` hints a broadcast join only for a side whose row
   count has been checked.
 """
@@ -18,7 +19,7 @@ distributed:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -237,3 +238,18 @@ def running_totals(
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.sum(c).over(window))
     return out.drop("_bucket", "_off_n", *[f"_off_{c}" for c in sum_cols])
+
+
+def strictly_below(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """``df`` with a column per measure: how many rows have a strictly smaller value than this one.
+
+    Equal values get equal counts, so that ranks, deciles and other scores
+    that must not part ties follow from them. Rows are counted per value
+    before any order matters; no task holds a whole column. Measures must not
+    be null. ``df`` is read several times: pass a written table.
+    """
+    for name, value in measures.items():
+        times = df.groupBy(value.alias("_value")).agg(F.count(F.lit(1)).alias("times"))
+        below = running_totals(times, "_value", ["times"]).select("_value", (F.col("cum_times") - F.col("times")).alias(name))
+        df = df.withColumn("_value", value).join(broadcast_if_small(below), "_value").drop("_value")
+    return df

@@ -25,7 +25,8 @@ from churnlens.functions.numeric import (
     percent,
     round_money,
 )
-from churnlens.functions.order_stats import nth_largest
+from churnlens.functions.order_stats import nth_largest, strictly_below
+from churnlens.operators.snapshots import customer_snapshots, month_ends
 
 
 def buyers(customers: DataFrame, totals: DataFrame) -> DataFrame:
@@ -264,68 +265,33 @@ def churn_rate_backtest(
     end: dt.date = dt.date(2025, 6, 30),
     horizon_days: int = 90,
 ) -> DataFrame:
-    """Churn as it stood at each month end, from the orders known by then.
-
-    A delivered version of an order is known from the first month end on or
-    after its arrival day. Per (order, that month end) only the latest
-    version matters, so versions are first reduced to one row per order and
-    month end with a partial aggregation (a re-sent order never piles up in
-    one task); each remaining version is current from its month end until
-    the next one, and is expanded only over the month ends in between. Per
-    (customer, month end) only the latest order date survives the map-side
-    aggregation.
-    """
-    ends = _month_ends(start, end)
-    spark = shop_orders.sparkSession
-    month_ends = spark.createDataFrame([(d,) for d in ends], "as_of date")
-    known_from = F.greatest(F.last_day(F.to_date("ingested_at")), F.lit(start))
-    latest = (
-        shop_orders.where(F.last_day(F.to_date("ingested_at")) <= F.lit(end))
-        .groupBy("order_id", known_from.alias("valid_from"))
-        .agg(F.max(F.struct("ingested_at", "customer_id", "order_date")).alias("v"))
-        .select("order_id", "valid_from", "v.customer_id", "v.order_date")
-    )
-    versions = latest.withColumn(
-        "valid_to", F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("valid_from"))
-    )
-    ends_array = F.array(*[F.lit(d) for d in ends])
-    known = versions.select(
-        "customer_id",
-        "order_date",
-        F.explode(
-            F.filter(
-                ends_array,
-                lambda d: (d >= F.col("valid_from"))
-                & (F.col("valid_to").isNull() | (d < F.col("valid_to")))
-                & (d >= F.col("order_date")),
-            )
-        ).alias("as_of"),
-    ).where(F.col("customer_id").isNotNull())
-    last_order = known.groupBy("customer_id", "as_of").agg(F.max("order_date").alias("last_order"))
-    people = unique_customers(customers).select("customer_id", "signup_date").where(F.col("signup_date").isNotNull())
-    counted = people.select(
-        "customer_id",
-        "signup_date",
-        F.explode(F.filter(ends_array, lambda d: d >= F.col("signup_date"))).alias("as_of"),
-    )
-    state = counted.join(last_order, ["customer_id", "as_of"], "left")
-    activity = F.coalesce(F.col("last_order"), F.col("signup_date"))
-    per_day = state.groupBy("as_of").agg(
+    """Churn as it stood at each month end, from the orders known by then."""
+    days = month_ends(start, end)
+    per_day = customer_snapshots(customers, shop_orders, days).groupBy("as_of").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.count("last_order").alias("buyers"),
-        F.count_if(F.datediff(F.col("as_of"), activity) > horizon_days).alias("churned"),
+        F.count_if(F.col("total_orders") > 0).alias("buyers"),
+        F.count_if(F.col("days_since_last_order") > horizon_days).alias("churned"),
     )
-    return (
-        month_ends.join(per_day, "as_of", "left")
-        .select(
-            "as_of",
-            F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-            F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
-            F.coalesce("churned", F.lit(0)).cast("bigint").alias("churned"),
-        )
-        .withColumn("churn_rate_pct", percent(F.col("churned"), F.col("customers")))
-        .orderBy("as_of")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("customers", "buyers", "churned")]
+    every = shop_orders.sparkSession.createDataFrame([(d,) for d in days], "as_of date").join(per_day, "as_of", "left")
+    return every.select("as_of", *counts).withColumn("churn_rate_pct", percent(F.col("churned"), F.col("customers"))).orderBy("as_of")
+
+
+def rfm_scores(totals: DataFrame, as_of: dt.date, groups: int = 5) -> DataFrame:
+    """Every buyer's recency, frequency and spend, each scored from 1 to ``groups`` by the share of buyers that do worse.
+
+    ``totals`` has a row per buyer and should be a written table.
+    """
+    rows = totals.select(
+        "customer_id",
+        F.datediff(F.lit(as_of), "last_order_date").alias("recency_days"),
+        F.col("total_orders").alias("frequency"),
+        F.coalesce("total_spent", F.lit(0)).cast(MONEY_TOTAL).alias("monetary"),
     )
+    worse = strictly_below(rows, {"recency": -F.col("recency_days"), "often": F.col("frequency"), "spend": F.col("monetary")})
+    buyers = totals.count()
+    scores = [F.expr(f"int({groups} * {c} div {max(1, buyers)} + 1)").alias(name) for c, name in (("recency", "recency_score"), ("often", "frequency_score"), ("spend", "monetary_score"))]
+    return worse.select(*rows.columns, *scores)
 
 
 def purchase_cadence(totals: DataFrame) -> DataFrame:
@@ -382,17 +348,3 @@ def revenue_by_town(profile: DataFrame) -> DataFrame:
         "total_orders",
         "total_revenue",
     ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("town").asc_nulls_last())
-
-
-def _month_ends(start: dt.date, end: dt.date) -> list[dt.date]:
-    out = []
-    year, month = start.year, start.month
-    while True:
-        nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
-        last = nxt - dt.timedelta(days=1)
-        if last > end:
-            break
-        if last >= start:
-            out.append(last)
-        year, month = nxt.year, nxt.month
-    return out

@@ -261,6 +261,13 @@ def cascade_delete_customers(tables: Mapping[str, DataFrame], customer_ids: Data
     }
 
 
+def product_references(tables: Mapping[str, DataFrame], product_ids: DataFrame) -> DataFrame:
+    """``(product_id, referencing_lines)`` for the given products that the catalog holds."""
+    held = tables["products"].join(product_ids.select("product_id"), "product_id", "left_semi").select("product_id").distinct()
+    lines = tables["order_lines"].select("product_id", "order_item_id").distinct().groupBy("product_id").agg(F.count("order_item_id").alias("referencing_lines"))
+    return held.join(lines, "product_id", "left").select("product_id", F.coalesce("referencing_lines", F.lit(0)).alias("referencing_lines"))
+
+
 def delete_products(tables: Mapping[str, DataFrame], product_ids: DataFrame) -> dict[str, DataFrame]:
     """The product table without the given products; refuses if any order line references one."""
     ids = product_ids.select("product_id").where(F.col("product_id").isNotNull()).distinct()

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import profiling, quality
+from churnlens.operators import baskets, profiling, quality
 from churnlens.plans.context import DEFAULT_AS_OF, ShopContext
 from churnlens.session import fresh_work_path, materialize, work_path
+from churnlens.sources.commits import replace_table
 from churnlens.sources.schemas import BASE_TABLES, CUSTOMER_FEATURES
 from churnlens.sources.tables import table_path
 
@@ -44,6 +45,13 @@ def build_customer_features(
     return materialize(features, output)
 
 
+def build_preference_features(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write each customer's season and product preferences as further model inputs; returns them."""
+    ctx = ShopContext(spark, location)
+    features = baskets.preference_features(ctx.tables.customers, ctx.orders, ctx.tables.order_lines, ctx.tables.products)
+    return materialize(features, output or fresh_work_path(spark, "preference-features"))
+
+
 def check_row_rules(spark: SparkSession, location: str) -> DataFrame:
     """Rows breaking each declared row rule of the base tables, zero counts included."""
     return quality.check_row_rules(_tables(ShopContext(spark, location), BASE_TABLES))
@@ -128,6 +136,22 @@ def cascade_delete_customers(
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
+def delete_products(spark: SparkSession, location: str, product_ids: DataFrame, catalog: str | None = None) -> DataFrame:
+    """Delete products from the catalog, or none of them if any is still referenced by an order line.
+
+    Returns per requested product of the catalog how many lines reference it
+    and whether it was deleted. The reduced catalog replaces the table at
+    ``catalog`` in one step (default: a new folder); a refusal writes nothing.
+    """
+    tables = _tables(ShopContext(spark, location), ("products", "order_lines"))
+    found = materialize(quality.product_references(tables, product_ids), fresh_work_path(spark, "references"))
+    blocked = not found.where("referencing_lines > 0").isEmpty()
+    if not blocked:
+        left = tables["products"].join(found.select("product_id"), "product_id", "left_anti")
+        replace_table(left.select(*tables["products"].columns), catalog or table_path(fresh_work_path(spark, "after-delete"), "products"))
+    return found.withColumn("deleted", F.lit(not blocked))
+
+
 # Profiling of the feature table.
 
 

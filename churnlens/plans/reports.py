@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.functions.current import lines_by_order
-from churnlens.operators import churn_reports, customer_reports, sales_reports
+from churnlens.operators import baskets, churn_reports, customer_reports, sales_reports
 from churnlens.plans.context import DEFAULT_AS_OF, ShopContext
+from churnlens.session import fresh_work_path, materialize
 
 
 def revenue_by_city(spark: SparkSession, location: str) -> DataFrame:
@@ -203,3 +204,16 @@ def support_tickets_vs_churn(spark: SparkSession, location: str, as_of: dt.date
     """Churn label rate per support-ticket band."""
     ctx = ShopContext(spark, location, as_of)
     return churn_reports.support_tickets_vs_churn(ctx.profile, ctx.activity)
+
+
+def rfm_scores(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, frequency and spend, to choose campaign audiences."""
+    ctx = ShopContext(spark, location, as_of)
+    totals = customer_reports.buyers(ctx.tables.customers, ctx.totals).select("customer_id", "total_orders", "total_spent", "last_order_date")
+    return customer_reports.rfm_scores(materialize(totals, fresh_work_path(spark, "buyers")), as_of)
+
+
+def frequently_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """Every pair of products bought in one order, with confidence and lift, for bundles and recommendations."""
+    tables = ShopContext(spark, location).tables
+    return baskets.bought_together(tables.order_lines, tables.products)

@@ -6,13 +6,13 @@ import importlib.resources
 
 import pytest
 
-from churnlens.plans import approximate, churn, quality, reports
+from churnlens.plans import approximate, churn, quality, reports, snapshots
 
 from .compare import assert_same_rows
 from .conftest import duck_views
 
 SQL_DIR = importlib.resources.files("churnlens.plans") / "sql"
-JOB_MODULES = (reports, quality, churn, approximate)
+JOB_MODULES = (reports, quality, churn, approximate, snapshots)
 
 
 def _job(name):
