@@ -3,28 +3,33 @@
 Lines are compared by their sets of character shingles. MinHash signatures,
 the smallest hash of a line's shingles under several orders, are cut into
 bands; lines that share a band and enough minima are candidates, whose Jaccard
-similarity is then computed exactly. Similar lines are joined into components,
-and only the first line of each component stays. All steps are DataFrame
-operations.
+similarity is then computed exactly. In bands of very many lines, only those
+are compared that share one of their rarest shingles, without which no two
+lines can be similar. Similar lines are joined into components, and only the
+first line of each component stays.
 """
 
 from __future__ import annotations
 
-from math import comb
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from math import ceil, comb
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.rows import numbered_rows
-from churnlens.session import fresh_work_path, materialize
+from churnlens.session import fresh_work_path, materialize, remove_own_path
 
 #: Bands of two minima each find a pair of similarity 0.8 with a chance of 1 - 0.36 ** 8, or 99.97 %.
 _BANDS, _ROWS = 8, 2
 #: Parts into which the copies of one line are split for a join.
 _SHARES = 16
-#: 64-bit words of the sketches that tell lines of large bands apart.
-_WORDS = 8
+#: Lines and characters of a large band that one task compares at a time.
+_BLOCK_LINES, _BLOCK_CHARACTERS = 2048, 1 << 21
 
 
 def _order(n: int) -> int:
@@ -64,49 +69,91 @@ def _exploded_grams(lines: DataFrame, line: str, size: int, *keys: str) -> DataF
     return wide.select(*keys, "wide", F.expr(f"explode({_starts('wide', size)})").alias("at")).select(*keys, F.expr(_shingle("wide", "at", size)).alias("gram"))
 
 
-def _grams(wide: str, size: int) -> str:
-    return f"transform({_starts(wide, size)}, at -> {_shingle(wide, 'at', size)})"
-
-
-def _texts(hashes: DataFrame, lines: DataFrame, shingle: int, path: str) -> DataFrame:
-    """``(hash, line, grams)``: each asked line and how many different shingles it has."""
+def _texts(hashes: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """``(hash, line)`` of each asked line."""
     # The copies of a line that is very common are dealt over many tasks.
     spread = hashes.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
     copies = lines.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(_SHARES)).cast("int")).join(spread, ["hash", "share"])
     once = copies.groupBy("hash", "share").agg(F.min("line").alias("line"))
-    texts = once.groupBy("hash").agg(F.min("line").alias("line"))
-    # A lambda's argument is computed once, however often its body names it.
-    count = f"transform(array(encode(line, 'UTF-32')), wide -> size(array_distinct({_grams('wide', shingle)})))[0]"
-    return materialize(texts.select("hash", "line", F.expr(count).alias("grams")), path)
+    return materialize(once.groupBy("hash").agg(F.min("line").alias("line")), path)
+
+
+def shingles(line: str, size: int) -> frozenset[str]:
+    """The different runs of ``size`` characters of a line; a shorter line is one itself."""
+    return frozenset(line[i : i + size] for i in range(max(1, len(line) - size + 1)))
+
+
+def are_similar(a: frozenset[str], b: frozenset[str], similarity: float) -> bool:
+    """Whether the Jaccard similarity of two sets reaches ``similarity``."""
+    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+        return False
+    common = len(a & b)
+    return common >= similarity * (len(a) + len(b) - common)
 
 
 def _truly_similar(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float, path: str) -> DataFrame:
     """The pairs ``(a, b)`` of line hashes whose lines' sets of shingles are similar."""
-    both = pairs.join(texts.toDF("a", "a_line", "a_grams"), "a").join(texts.toDF("b", "b_line", "b_grams"), "b")
-    both = both.where(F.least("a_grams", "b_grams") >= similarity * F.greatest("a_grams", "b_grams"))
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = both.repartition(tasks, "a", "b")
-    common = f"transform(array(struct(encode(a_line, 'UTF-32') as a, encode(b_line, 'UTF-32') as b)), wide -> size(array_intersect({_grams('wide.a', shingle)}, {_grams('wide.b', shingle)})))"
-    return materialize(dealt.where(f"exists({common}, common -> common >= {similarity}D * (a_grams + b_grams - common))").select("a", "b"), path)
 
+    @F.pandas_udf("boolean")
+    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        cached = lru_cache(maxsize=256)(shingles)  # one line is often compared with many
+        for a, b in batches:
+            yield pd.Series([are_similar(cached(x, shingle), cached(y, shingle), similarity) for x, y in zip(a, b)], dtype="bool")
 
-def _most_differing(similarity: float) -> int:
-    """In how many bits the long sketches of two lines of this similarity differ at most, with a chance of at least 99.9 %."""
-    n, p = 64 * _WORDS, (1 - similarity) / 2
-    total = 0.0
-    for k in range(n + 1):
-        total += comb(n, k) * p**k * (1 - p) ** (n - k)
-        if total >= 0.999:
-            return k
-    return n
+    both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
+    return materialize(both.where(similar("a_line", "b_line")).select("a", "b"), path)
+
+
+def links_of_block(lines: Sequence[str], parts: Sequence[int], sides: Sequence[int], size: int, similarity: float) -> list[tuple[int, int]]:
+    """Places of similar lines, enough to connect all that similar pairs connect.
+
+    Lines with the same number in ``parts`` are connected already. If both 0
+    and 1 occur in ``sides``, only lines of different sides are compared.
+    """
+    grams = [shingles(line, size) for line in lines]
+    times = Counter(g for own in grams for g in own)
+    parent = {p: p for p in parts}
+
+    def root(part: int) -> int:
+        while parent[part] != part:
+            parent[part] = part = parent[parent[part]]
+        return part
+
+    links, having, two_sides = [], defaultdict(list), len(set(sides)) > 1
+    for i, own in enumerate(grams):
+        # Two sets as similar as asked can't differ in all of so many elements, whatever the order.
+        rarest = sorted(own, key=lambda g: (times[g], g))[: len(own) - ceil(similarity * len(own) - 1e-9) + 1]
+        rarest = [g for g in rarest if times[g] > 1]
+        for j in {j for g in rarest for j in having[g]}:
+            if (sides[i] != sides[j] or not two_sides) and root(parts[i]) != root(parts[j]) and are_similar(own, grams[j], similarity):
+                parent[root(parts[i])] = root(parts[j])
+                links.append((j, i))
+        for g in rarest:
+            having[g].append(i)
+    return links
+
+
+def _links_in_blocks(members: DataFrame, shingle: int, similarity: float, path: str) -> DataFrame:
+    """Edges ``(a, b)`` that connect the similar lines of each band of ``members(band, hash, part, line)``.
+
+    A band of any size is cut into blocks, and each pair of blocks is compared
+    by one task, so that memory stays bounded.
+    """
 
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch["lines"]:
+                hashes = [x["hash"] for x in block]
+                links = links_of_block([x["line"] for x in block], [x["part"] for x in block], [x["side"] for x in block], shingle, similarity)
+                yield pd.DataFrame([(hashes[i], hashes[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
-def _long_sketches(texts: DataFrame, shingle: int) -> DataFrame:
-    """``(hash, w0, w1, ...)``: one bit of the smallest shingle hash in each of many bins."""
-    gram = _exploded_grams(texts, "line", shingle, "hash").withColumn("bin", F.col("gram").bitwiseAND(F.lit(64 * _WORDS - 1)).cast("int"))
-    least = gram.groupBy("hash", "bin").agg(F.min("gram").alias("least"))
-    words = [F.expr(f"bit_or(if(bin div 64 = {w}, shiftleft(shiftright(least, 20) & 1L, bin % 64), 0L))").alias(f"w{w}") for w in range(_WORDS)]
-    return least.groupBy("hash").agg(*words)
+    needed = F.greatest(F.count("*") / _BLOCK_LINES, F.sum(F.char_length("line")) / _BLOCK_CHARACTERS)
+    sizes = members.groupBy("band").agg(F.ceil(needed).cast("int").alias("blocks"))
+    dealt = members.join(sizes, "band").withColumn("block", F.expr("int(pmod(xxhash64(hash), blocks))"))
+    meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = meeting.groupBy("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    blocks = meeting.agg(F.collect_list(F.struct("hash", "part", "line", (F.col("block") > F.col("other")).cast("int").alias("side"))).alias("lines"))
+    return materialize(blocks.select("lines").mapInPandas(compared, "a long, b long"), path)
 
 
 def _close(pairs: DataFrame, similarity: float) -> DataFrame:
@@ -121,7 +168,7 @@ def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str,
 
     Lines of a band of at most ``small_band`` lines are all compared. In a
     larger one, all are first compared with the line that has most company;
-    then all pairs not yet joined are compared, first by long sketches.
+    what that leaves unconnected is compared by rarest shingles.
     """
     gram = _exploded_grams(lines, "line", shingle, "hash")
     minima = [F.min(F.col("gram").bitwiseXOR(F.lit(_order(n + 1)))).alias(f"m{n}") for n in range(_BANDS * _ROWS)]
@@ -142,7 +189,7 @@ def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str,
     stars = many.join(hubs, "band").where("hash != hub.hash").select("hub.hash", "hub.sketch", "hash", "sketch").toDF(*pairs.columns)
     pairs = materialize(_close(pairs.union(stars), similarity), f"{path}/pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("hash")).union(many.select("hash")).distinct()
-    texts = _texts(materialize(asked, f"{path}/asked"), lines, shingle, f"{path}/texts")
+    texts = _texts(materialize(asked, f"{path}/asked"), lines, f"{path}/texts")
     found = _truly_similar(pairs, texts, shingle, similarity, f"{path}/similar")
     if many.isEmpty():
         return found
@@ -150,16 +197,8 @@ def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str,
     parts = connected_components(lines.sparkSession, found).toDF("hash", "part")
     placed = materialize(many.join(parts, "hash", "left").select("band", "hash", F.coalesce("part", "hash").alias("part")), f"{path}/placed")
     apart = placed.groupBy("band").agg((F.min("part") != F.max("part")).alias("apart")).where("apart").select("band")
-    placed = placed.join(apart, "band")
-    sketches = materialize(_long_sketches(texts.join(placed.select("hash").distinct(), "hash", "left_semi"), shingle), f"{path}/sketches")
-    placed = materialize(placed.join(sketches, "hash"), f"{path}/unjoined")
-    # Each line of a band meets the others in one of several tasks.
-    a = placed.select("band", F.pmod("hash", F.lit(_SHARES)).alias("share"), *(F.col(c).alias(f"a_{c}") for c in placed.columns if c != "band"))
-    b = placed.select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SHARES - 1).cast("long"))).alias("share"), *(F.col(c).alias(f"b_{c}") for c in placed.columns if c != "band"))
-    differing = " + ".join(f"bit_count(a_w{w} ^ b_w{w})" for w in range(_WORDS))
-    rest = a.join(b, ["band", "share"]).where(f"a_hash < b_hash and a_part != b_part and {differing} <= {_most_differing(similarity)}")
-    rest = materialize(rest.select(F.col("a_hash").alias("a"), F.col("b_hash").alias("b")).distinct(), f"{path}/rest")
-    return found.union(_truly_similar(rest, texts, shingle, similarity, f"{path}/similar-rest"))
+    unjoined = placed.join(apart, "band").join(texts, "hash")
+    return found.union(_links_in_blocks(unjoined, shingle, similarity, f"{path}/similar-rest"))
 
 
 def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: float = 0.8, least_characters: int = 20, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,19 +207,23 @@ def remove_repeated_lines(docs: DataFrame, *, shingle: int = 8, similarity: floa
     Lines end at line feeds. Two are linked if the Jaccard similarity of their
     sets of ``shingle`` consecutive characters reaches ``similarity``; of all
     lines linked directly or through others, the first one stays, by key and
-    then by place. Lines of fewer than ``least_characters`` characters always
-    stay. All rows and other columns stay: a text whose lines all went is
-    empty, and null and empty texts are left as they are. Rows are told apart
-    even if they share a key or have none; those with a null key come last.
+    then by place. Lines of fewer than ``least_characters`` characters, in
+    which one edit changes most shingles, go only if they are equal; empty
+    lines always stay. All rows and other columns stay: a text whose lines all
+    went is empty, and null and empty texts are left as they are. Rows are told
+    apart even if they share a key or have none; those with a null key come
+    last.
     """
-    path = fresh_work_path(docs.sparkSession, "lines")
+    spark, path = docs.sparkSession, fresh_work_path(docs.sparkSession, "lines")
     numbered = numbered_rows(docs.drop("removed_lines"), key, f"{path}/rows")
-    lines = _lines(numbered.select("rank", F.col(f"own.`{text}`").alias("text"))).where(F.char_length("line") >= least_characters)
-    parts = connected_components(docs.sparkSession, similar_lines(lines.select("hash", "line"), shingle, similarity, path))
+    lines = _lines(numbered.select("rank", F.col(f"own.`{text}`").alias("text"))).where("line != ''")
+    long = lines.select("hash", "line").where(F.char_length("line") >= least_characters)
+    parts = connected_components(spark, similar_lines(long, shingle, similarity, f"{path}/similar"))
 
     firsts = lines.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("rank", "place")).alias("first"))
     classes = firsts.join(parts.withColumnRenamed("node", "hash"), "hash", "left").where("times > 1 or component is not null")
     classes = materialize(classes.select("hash", F.coalesce("component", "hash").alias("component"), "first"), f"{path}/classes")
+    remove_own_path(spark, f"{path}/similar")
     kept = classes.groupBy("component").agg(F.min("first").alias("kept"))
     kept = materialize(classes.join(kept, "component").select("hash", F.col("kept.rank.row").alias("kept_row"), F.col("kept.place").alias("kept_place")), f"{path}/kept")
     extra = lines.select("hash", "rank.row", "place").join(kept, "hash").where("row != kept_row or place != kept_place")

@@ -112,12 +112,12 @@ def test_repeated_lines_keep_the_first(spark):
     long = prose(1, 40)
     near = long.replace("river", "rivet", 1)
     other = prose(2, 40)
-    docs = [(3, f"{other}\nshort\n{long}"), (1, f"{long}\nshort\n\n{long}"), (2, near), (4, None), (5, ""), (6, other + " " + prose(9, 30))]
+    docs = [(3, f"{other}\nShort\n\n{long}"), (1, f"{long}\nshort\n\n{long}\nshort"), (2, near), (4, None), (5, ""), (6, other + " " + prose(9, 30))]
     rows = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "0 as hash", "1 as line", "2 as row")
     out = line_dedup.remove_repeated_lines(rows)
     assert out.columns == [*rows.columns, "removed_lines"]
     got = {r.doc_id: (r.text, r.removed_lines) for r in out.collect()}
-    assert got == {1: (f"{long}\nshort\n", 1), 2: ("", 1), 3: (f"{other}\nshort", 1), 4: (None, 0), 5: ("", 0), 6: (docs[5][1], 0)}
+    assert got == {1: (f"{long}\nshort\n", 2), 2: ("", 1), 3: (f"{other}\nShort\n", 1), 4: (None, 0), 5: ("", 0), 6: (docs[5][1], 0)}
     assert line_dedup.remove_repeated_lines(rows.limit(0)).count() == 0
 
 
@@ -148,6 +148,39 @@ def test_similar_lines_of_a_large_band_are_joined(spark, tmp_path):
     assert grouped(links, grams) == want
 
 
+def test_blocks_connect_what_all_pairs_connect():
+    rng = random.Random(6)
+    lines = []
+    for i in range(30):  # one passage in all lines, and groups that differ in a word or two
+        own = f"{prose(1, 12)} {prose(100 + i, 6)}"
+        lines += [own, own.replace("a", "b", 1), f"{own} {prose(300 + i, 2)}"]
+    lines = list(dict.fromkeys(lines))
+    rng.shuffle(lines)
+    grams = [line_dedup.shingles(x, 8) for x in lines]
+    every = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])]
+    links = line_dedup.links_of_block(lines, range(len(lines)), [0] * len(lines), 8, 0.8)
+    assert set(map(lambda x: tuple(sorted(x)), links)) <= set(every) and len(links) < len(every)
+    assert grouped(links, range(len(lines))) == grouped(every, range(len(lines)))
+    sides = [i % 2 for i in range(len(lines))]
+    across = line_dedup.links_of_block(lines, range(len(lines)), sides, 8, 0.8)
+    want = [(a, b) for a, b in every if sides[a] != sides[b]]
+    assert grouped(across, range(len(lines))) == grouped(want, range(len(lines)))
+
+
+def test_banding_finds_nearly_all_similar_lines(spark, tmp_path):
+    rng, lines = random.Random(8), []
+    for i in range(400):  # pairs at the edge of similarity
+        words = prose(1000 + i, 20).split()
+        words[rng.randrange(20)] = "x"
+        lines += [prose(1000 + i, 20), " ".join(words)]
+    table = spark.createDataFrame([(x,) for x in lines], "line string").selectExpr("xxhash64(line) as hash", "line")
+    found = {frozenset((r.a, r.b)) for r in line_dedup.similar_lines(table, 8, 0.8, str(tmp_path)).collect()}
+    hashes = {r.line: r.hash for r in table.collect()}
+    grams = {x: line_dedup.shingles(x, 8) for x in lines}
+    want = {frozenset((hashes[a], hashes[b])) for a, b in zip(lines[::2], lines[1::2]) if line_dedup.are_similar(grams[a], grams[b], 0.8)}
+    assert len(want) > 200 and len(found & want) >= 0.99 * len(want)
+
+
 def test_rows_that_share_a_key_are_told_apart(spark):
     first, other, third = prose(1, 40), prose(2, 40), prose(3, 40)
     rows = [(1, first), (2, first), (2, other), (2, other), (None, third), (None, third), (None, first)]
