@@ -11,11 +11,12 @@ first line of each component stays.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from math import ceil, comb
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,24 +113,26 @@ def links_of_block(lines: Sequence[str], parts: Sequence[int], sides: Sequence[i
     """
     grams = [shingles(line, size) for line in lines]
     times = Counter(g for own in grams for g in own)
-    parent = {p: p for p in parts}
-
-    def root(part: int) -> int:
-        while parent[part] != part:
-            parent[part] = part = parent[parent[part]]
-        return part
-
-    links, having, two_sides = [], defaultdict(list), len(set(sides)) > 1
+    rank = {g: n for n, g in enumerate(sorted(times, key=times.__getitem__))}
+    sizes, least = np.array([len(own) for own in grams]), np.array([ceil(similarity * len(own) - 1e-9) for own in grams])
+    # In any order of all shingles, similar lines share `shared` of the first ones, if so many are taken of each.
+    shared = min(4, int(least.min()))
+    first = [np.sort(np.fromiter(map(rank.__getitem__, own), np.int64, len(own)))[: len(own) - n + shared] for own, n in zip(grams, least)]
+    owner = np.repeat(np.arange(len(lines)), [len(f) for f in first])
+    order = np.argsort(np.concatenate(first), kind="stable")
+    having = np.split(owner[order], np.cumsum(np.bincount(np.concatenate(first), minlength=len(rank)))[:-1])
+
+    part, side, links = np.unique(parts, return_inverse=True)[1], np.asarray(sides), []
+    compared = np.ones(len(lines), dtype=bool)
     for i, own in enumerate(grams):
-        # Two sets as similar as asked can't differ in all of so many elements, whatever the order.
-        rarest = sorted(own, key=lambda g: (times[g], g))[: len(own) - ceil(similarity * len(own) - 1e-9) + 1]
-        rarest = [g for g in rarest if times[g] > 1]
-        for j in {j for g in rarest for j in having[g]}:
-            if (sides[i] != sides[j] or not two_sides) and root(parts[i]) != root(parts[j]) and are_similar(own, grams[j], similarity):
-                parent[root(parts[i])] = root(parts[j])
+        if side.any() and not side.all():
+            compared = side != side[i]
+        common = np.bincount(np.concatenate([having[g] for g in first[i]]), minlength=len(lines))[:i]
+        close = (common >= shared) & compared[:i] & (part[:i] != part[i]) & (sizes[:i] >= least[i]) & (least[:i] <= sizes[i])
+        for j in np.flatnonzero(close).tolist():
+            if part[i] != part[j] and are_similar(own, grams[j], similarity):
+                part[part == part[j]] = part[i]
                 links.append((j, i))
-        for g in rarest:
-            having[g].append(i)
     return links
 
 
