@@ -122,10 +122,11 @@ def fit(docs: DataFrame, *, per_language: int = 1000, key: str = "doc_id", text:
     language teach nothing.
     """
     known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull() & F.col(key).isNotNull())
-    ranked = known.select(F.col(key).alias("key"), F.col(language).alias("name")).withColumn(
-        "place", F.expr("row_number() over (partition by name order by xxhash64(key), key)")
-    )
-    chosen = ranked.where(F.col("place") <= min(per_language, 999)).select("key").distinct()
+    # First within parts of each language, so that no task ranks all of a common one.
+    named = known.select(F.col(key).alias("key"), F.col(language).alias("name"), F.xxhash64(key).alias("draw")).withColumn("part", F.pmod("draw", F.lit(64)))
+    for group in ("name, part", "name"):
+        named = named.withColumn("place", F.expr(f"row_number() over (partition by {group} order by draw, key)")).where(F.col("place") <= per_language)
+    chosen = named.select("key").distinct()
     sample = known.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("name")).join(F.broadcast(chosen), "key")
     rows = sorted((r.key, r.name, r.text) for r in sample.toLocalIterator())
     return train([r[2] for r in rows], [r[1] for r in rows])

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from churnlens.session import fresh_work_path, materialize
 
 _FINDINGS = "array<struct<kind:string,start:bigint,end:bigint>>"
+#: In the ledger, findings carry the rule with its version, so that those of replaced rules don't come back.
+_LEDGER_FINDINGS = "array<struct<rule:string,start:bigint,end:bigint>>"
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ MORE_RULES = (
 
 
 def find_secrets(text: str, rules: list[tuple[str, re.Pattern, int, int]]) -> list[tuple[str, int, int]]:
-    """``(kind, start, end)`` of each secret, by start and then in the order of the rules."""
+    """``(rule, start, end)`` of each secret, by start and then in the order of the rules."""
     found = [(m.start(), i, m.end()) for i, (_, pattern, group, least) in enumerate(rules) for m in pattern.finditer(text) if len(m[group]) >= least]
     return [(rules[i][0], start, end) for start, i, end in sorted(found)]
 
@@ -62,7 +64,7 @@ def _compiled(rules: tuple[Rule, ...]) -> list[tuple[str, re.Pattern, int, int]]
     out = []
     for r in rules:
         pattern = re.sub(r"^(\[[^]]+\])\+$", lambda m: f"{m[1]}{{{r.least},}}", r.pattern)
-        out.append((r.kind, re.compile(pattern, re.ASCII | re.IGNORECASE if r.either_case else re.ASCII), r.group, r.least))
+        out.append((r.name, re.compile(pattern, re.ASCII | re.IGNORECASE if r.either_case else re.ASCII), r.group, r.least))
     return out
 
 
@@ -88,30 +90,28 @@ def scan(rows: DataFrame, ledger: str, rules: tuple[Rule, ...] = BASE_RULES + MO
     )
     compiled = dict(zip(names, _compiled(rules)))
 
-    @F.pandas_udf(_FINDINGS)
+    @F.pandas_udf(_LEDGER_FINDINGS)
     def scanned(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for contents, missing in batches:
             found = (find_secrets(content, [compiled[n] for n in own]) for content, own in zip(contents, missing))
-            yield pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in spans] for spans in found], dtype="object")
+            yield pd.Series([[{"rule": r, "start": s, "end": e} for r, s, e in spans] for spans in found], dtype="object")
 
     fresh = blobs.join(todo, (F.col("blob_id") == F.col("todo_id")) & F.col("key").eqNullSafe(F.col("todo_key")))
     fresh = fresh.select("blob_id", "rules", scanned("content", "rules").alias("found"))
     fresh.dropDuplicates(["blob_id"]).write.mode("append").parquet(ledger)
 
-    order = F.array(*(F.lit(r.kind) for r in rules))
-    one = _read(spark, ledger).where(F.size("found") > 0).select("blob_id", F.explode("found").alias("s")).where(F.array_contains(order, F.col("s.kind")))
-    one = one.select("blob_id", F.struct("s.start", F.array_position(order, F.col("s.kind")).alias("place"), "s.kind", "s.end").alias("s")).distinct()
+    one = _read(spark, ledger).where(F.size("found") > 0).select("blob_id", F.explode("found").alias("s")).withColumn("place", F.array_position(wanted, F.col("s.rule")))
+    kind = F.element_at(F.array(*(F.lit(r.kind) for r in rules)), F.col("place").cast("int"))
+    one = one.where("place > 0").select("blob_id", F.struct("s.start", "place", kind.alias("kind"), "s.end").alias("s")).distinct()
     found = one.groupBy("blob_id").agg(F.expr("transform(sort_array(collect_list(s)), s -> struct(s.kind, s.start, s.end))").alias("secrets"))
     found = materialize(found, fresh_work_path(spark, "secrets"))
     own = [F.col(f"`{c}`") for c in addressed.columns if c != "secrets"]
-    return addressed.join(found.withColumnRenamed("blob_id", "found_id"), F.col("blob_id") == F.col("found_id"), "left").select(
-        *own, F.coalesce(found["secrets"], F.array().cast(_FINDINGS)).alias("secrets")
-    )
+    return addressed.drop("secrets").join(found, "blob_id", "left").select(*own, F.coalesce("secrets", F.array().cast(_FINDINGS)).alias("secrets"))
 
 
 def _read(spark: SparkSession, ledger: str) -> DataFrame:
     """The ledger's rows: a blob, the rules that read it in one run, and what they found."""
-    schema = f"blob_id string, rules array<string>, found {_FINDINGS}"
+    schema = f"blob_id string, rules array<string>, found {_LEDGER_FINDINGS}"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)

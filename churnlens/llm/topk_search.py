@@ -88,7 +88,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ranked by smaller id; fewer than ``k`` rows come back if there are fewer
     vectors. Rows whose id or vector is null, or whose vector is empty or holds a null or
     non-finite component, take no part; shorter vectors count as ending in zeros. Repeated rows
-    are repeated candidates.
+    are repeated candidates, but an id is asked for once, with the greatest of its vectors.
     """
     spark = vectors.sparkSession
     path = fresh_work_path(spark, "topk")
@@ -98,7 +98,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     chosen = vectors.where(F.coalesce(usable, F.lit(False))).select("id", "vector", lean.alias("lean"))
     ordered = chosen.repartitionByRange("lean", "id").sortWithinPartitions("lean", "id").select("id", "vector")
     index = materialize(ordered.mapInPandas(_packed(_RANGE), _PACKED), f"{path}/index")
-    asked = queries.where(F.coalesce(usable, F.lit(False))).select("id", "vector")
+    asked = queries.where(F.coalesce(usable, F.lit(False))).groupBy("id").agg(F.max("vector").alias("vector"))
     asked = materialize(asked.mapInPandas(_packed(_QUERIES), _PACKED).withColumn("part", F.monotonically_increasing_id()), f"{path}/queries")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -50,6 +50,12 @@ def test_nearest_vectors_leave_out_non_finite_ones(spark, tmp_path):
     assert got == [(0, rank, i, 256 * (256 + i) + 128 * 128) for rank, i in enumerate((7, 6, 5, 4, 3), 1)]
 
 
+def test_repeated_queries_get_different_neighbours(spark):
+    table = spark.createDataFrame([(i, [float(i)]) for i in range(9)], "id long, vector array<double>")
+    query = table.where("id = 0").selectExpr("id", "array(1d) as vector")
+    assert [r.vec_id for r in topk_search.top_k(table, query.union(query), 5).orderBy("rank").collect()] == [8, 7, 6, 5, 4]
+
+
 def test_top_k_skips_blocks_and_handles_few_rows(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(0, 100, (64, 8)).round()

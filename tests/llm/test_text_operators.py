@@ -97,6 +97,25 @@ def test_secrets_once_per_blob_and_rule_version(spark):
     assert {tuple(r.rules) for r in spark.read.parquet(ledger).collect()} >= {("word@2",)}
 
 
+def test_a_changed_rule_forgets_what_its_old_version_found(spark):
+    rows = spark.createDataFrame([(1, "id abcd and abcdefgh")], "doc_id long, text string").selectExpr("*", "1 as found_id", "2 as todo_id", "3 as secrets")
+    loose, strict = (secret_scan.Rule("hex", "[a-h]+", 0, least, version=v) for v, least in ((1, 4), (2, 8)))
+    used = fresh_work_path(spark, "ledger")
+    assert len(secret_scan.scan(rows, used, (loose,)).first().secrets) == 2
+    now = [secret_scan.scan(rows, ledger, (strict,)).first() for ledger in (used, fresh_work_path(spark, "ledger"))]
+    assert now[0] == now[1] and [tuple(s) for s in now[0].secrets] == [("hex", 12, 20)]
+    assert (now[0].found_id, now[0].todo_id) == (1, 2)
+
+
+def test_training_samples_are_as_large_as_asked(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(language_id, "train", lambda texts, names: sizes.append(len(texts)))
+    docs = spark.range(3000).selectExpr("id as doc_id", "'text' as text", "if(id < 2500, 'a', 'b') as lang")
+    for asked in (1200, 10):
+        language_id.fit(docs, per_language=asked)
+    assert sizes == [1700, 20]
+
+
 @needs_tokenizers
 @pytest.mark.parametrize(("shard_items", "waste"), [(4096, 0.01), (32, 0.05)])
 def test_packing_keeps_every_token(spark, shard_items, waste):
