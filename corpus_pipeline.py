@@ -14,19 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import decontamination, language_id, line_dedup, packing, simhash
-from churnlens.session import fresh_work_path, materialize
+from churnlens.session import fresh_work_path, materialize, remove_own_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the model recognises; it learns from the documents' own labels."""
     model = language_id.fit(spark.read.parquet(f"{folder}/documents.parquet"))
-    return language_id.identify(docs, model).where("not language.rejected").select(*docs.columns)
+    found = language_id.identify(docs.select("text", F.struct("*").alias("own")), model)
+    return found.where("not language.rejected").select("own.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines that repeat or nearly repeat an earlier one."""
-    left = line_dedup.remove_repeated_lines(docs)
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    others = F.struct("doc_id", *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("own")
+    left = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", others))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long").alias("n_chars")}
+    return left.select(*(changed.get(c, F.col(f"own.`{c}`")) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth lies in passages of the benchmark."""
-    return decontamination.remove_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), window=13, one_in=20)
+    apart = docs.select("doc_id", "text", F.struct("*").alias("own"))
+    return decontamination.remove_contaminated(apart, spark.read.parquet(f"{folder}/benchmark.parquet"), window=13, one_in=20).select("own.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,4 +63,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     path, docs = fresh_work_path(spark, "corpus-pipeline"), spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         docs = materialize(stage(spark, docs, folder), f"{path}/{number}")
+        if number:
+            remove_own_path(spark, f"{path}/{number - 1}")
     return docs
