@@ -11,7 +11,6 @@ first line of each component stays.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from math import ceil, comb
@@ -30,7 +29,7 @@ _BANDS, _ROWS = 8, 2
 #: Parts into which the copies of one line are split for a join.
 _SHARES = 16
 #: Lines and characters of a large band that one task compares at a time.
-_BLOCK_LINES, _BLOCK_CHARACTERS = 2048, 1 << 21
+_BLOCK_LINES, _BLOCK_CHARACTERS = 4096, 1 << 20
 
 
 def _order(n: int) -> int:
@@ -105,32 +104,53 @@ def _truly_similar(pairs: DataFrame, texts: DataFrame, shingle: int, similarity:
     return materialize(both.where(similar("a_line", "b_line")).select("a", "b"), path)
 
 
+def _gram_numbers(lines: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of all lines: the place of the line, and a number of the shingle."""
+    padded = [line.ljust(size, "\0") for line in lines]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    lengths = np.array([len(line) for line in padded])
+    owner = np.repeat(np.arange(len(lines)), lengths)[: len(codes) - size + 1]
+    hashes = np.zeros(len(owner), dtype=np.uint64)
+    for k in range(size):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k : len(owner) + k]
+    inside = np.arange(len(owner)) + size <= np.cumsum(lengths)[owner]
+    different, number = np.unique(hashes[inside], return_inverse=True)
+    pairs = np.sort(owner[inside] * len(different) + number)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(different))
+
+
 def links_of_block(lines: Sequence[str], parts: Sequence[int], sides: Sequence[int], size: int, similarity: float) -> list[tuple[int, int]]:
     """Places of similar lines, enough to connect all that similar pairs connect.
 
     Lines with the same number in ``parts`` are connected already. If both 0
     and 1 occur in ``sides``, only lines of different sides are compared.
     """
-    grams = [shingles(line, size) for line in lines]
-    times = Counter(g for own in grams for g in own)
-    rank = {g: n for n, g in enumerate(sorted(times, key=times.__getitem__))}
-    sizes, least = np.array([len(own) for own in grams]), np.array([ceil(similarity * len(own) - 1e-9) for own in grams])
+    owner, gram = _gram_numbers(lines, size)
+    sizes = np.bincount(owner, minlength=len(lines))
+    least = np.ceil(similarity * sizes - 1e-9).astype(np.int64)
     # In any order of all shingles, similar lines share `shared` of the first ones, if so many are taken of each.
     shared = min(4, int(least.min()))
-    first = [np.sort(np.fromiter(map(rank.__getitem__, own), np.int64, len(own)))[: len(own) - n + shared] for own, n in zip(grams, least)]
-    owner = np.repeat(np.arange(len(lines)), [len(f) for f in first])
-    order = np.argsort(np.concatenate(first), kind="stable")
-    having = np.split(owner[order], np.cumsum(np.bincount(np.concatenate(first), minlength=len(rank)))[:-1])
+    rank = np.argsort(np.argsort(np.bincount(gram), kind="stable"))[gram]
+    order = np.lexsort((rank, owner))
+    owner, rank = owner[order], rank[order]
+    ends = np.cumsum(sizes)
+    taken = np.arange(len(owner)) - (ends - sizes)[owner] < (sizes - least + shared)[owner]
+    owner, rank = owner[taken], rank[taken]
+    first = np.split(rank, np.cumsum(np.bincount(owner, minlength=len(lines)))[:-1])
+    having = owner[np.argsort(rank, kind="stable")]  # the lines of each shingle, one after the other
+    until = np.cumsum(np.bincount(rank))
+    since = np.concatenate(([0], until[:-1]))
 
     part, side, links = np.unique(parts, return_inverse=True)[1], np.asarray(sides), []
     compared = np.ones(len(lines), dtype=bool)
-    for i, own in enumerate(grams):
+    grams = lru_cache(maxsize=4096)(lambda i: shingles(lines[i], size))
+    for i in range(len(lines)):
         if side.any() and not side.all():
             compared = side != side[i]
-        common = np.bincount(np.concatenate([having[g] for g in first[i]]), minlength=len(lines))[:i]
+        common = np.bincount(np.concatenate([having[since[g] : until[g]] for g in first[i].tolist()]), minlength=len(lines))[:i]
         close = (common >= shared) & compared[:i] & (part[:i] != part[i]) & (sizes[:i] >= least[i]) & (least[:i] <= sizes[i])
         for j in np.flatnonzero(close).tolist():
-            if part[i] != part[j] and are_similar(own, grams[j], similarity):
+            if part[i] != part[j] and are_similar(grams(i), grams(j), similarity):
                 part[part == part[j]] = part[i]
                 links.append((j, i))
     return links

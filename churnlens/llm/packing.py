@@ -24,6 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.rows import compact_copy
 from churnlens.session import fresh_work_path, materialize
 
 #: Where a byte-level vocabulary splits text before merging. The last spaces rule but one needs a look ahead, which slows the
@@ -187,7 +188,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, *, shard_items: int = 4096, is
     """
     path = fresh_work_path(pieces.sparkSession, "packing")
     kept = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("item"))
-    kept = materialize(kept, f"{path}/pieces")
+    kept = compact_copy(kept, f"{path}/pieces")
     items = kept.select("item", F.col("own.length").alias("length"))
     placed = [items.where(F.col("length") == capacity).select("item", (-1 - F.col("item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
     todo, level = items.where(F.col("length") < capacity), 0

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.session import materialize
+
+def compact_copy(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written at ``path`` and read back, compressed more than tables usually are: for copies of whole texts."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def numbered_rows(docs: DataFrame, key: str, path: str) -> DataFrame:
@@ -14,4 +18,4 @@ def numbered_rows(docs: DataFrame, key: str, path: str) -> DataFrame:
     The table is written, so that each row keeps its ``rank.row`` however often it is read.
     """
     rank = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
-    return materialize(docs.select(F.struct("*").alias("own"), rank.alias("rank")), path)
+    return compact_copy(docs.select(F.struct("*").alias("own"), rank.alias("rank")), path)
