@@ -245,11 +245,11 @@ def compare_models(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_
     return table.select("model_name", "accuracy", "roc_auc", F.row_number().over(order).cast("int").alias("rank"))
 
 
-def feature_importance(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Signed and absolute coefficient per input of the trained churn model."""
+def feature_importance(spark: SparkSession, location: str, as_of: dt.date = DEFAULT_AS_OF, k: int | None = None) -> DataFrame:
+    """Signed and absolute coefficient per input of the trained churn model, largest first; only the first ``k`` if given."""
     split = make_split(_features(spark, location, as_of))
     model = _fit_logistic(split)
-    rows = [(n, float(v), abs(float(v))) for n, v in zip(model.names, model.coefficients)]
+    rows = sorted(((n, float(v), abs(float(v))) for n, v in zip(model.names, model.coefficients)), key=lambda r: -r[2])[:k]
     return spark.createDataFrame(rows, "feature_name string, coefficient double, abs_coefficient double").orderBy(
         F.col("abs_coefficient").desc()
     )

@@ -39,3 +39,10 @@ def test_model_without_recency_is_reported(spark, sf001):
     row = churn.train_without_recency(spark, sf001).first()
     assert row["model_name"] == "Logistic Regression (no recency)"
     assert Decimal("0") <= row["accuracy"] <= Decimal("1")
+
+
+def test_most_important_features_come_first(spark, sf001):
+    every = churn.feature_importance(spark, sf001).collect()
+    sizes = [r.abs_coefficient for r in every]
+    assert sizes == sorted((abs(r.coefficient) for r in every), reverse=True)
+    assert [tuple(r) for r in churn.feature_importance(spark, sf001, k=3).collect()] == [tuple(r) for r in every[:3]]
