@@ -12,12 +12,11 @@ first line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from math import ceil, comb
+from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.components import connected_components
@@ -26,31 +25,17 @@ from churnlens.session import fresh_work_path, materialize, remove_own_path
 
 #: Bands of two minima each find a pair of similarity 0.8 with a chance of 1 - 0.36 ** 8, or 99.97 %.
 _BANDS, _ROWS = 8, 2
+_MULTIPLIER = 0x9E3779B97F4A7C15
+#: XOR with each of these gives hashes another order.
+_ORDERS = np.arange(1, _BANDS * _ROWS + 1, dtype=np.uint64) * np.uint64(_MULTIPLIER)
+#: Characters whose shingles are hashed at a time; so few stay in the processor's cache.
+_HASHED_CHARACTERS = 1 << 16
 #: Parts into which the copies of one line are split for a join.
 _SHARES = 16
 #: Lines and characters of a large band that one task compares at a time.
 _BLOCK_LINES, _BLOCK_CHARACTERS = 4096, 1 << 20
 
 
-def _order(n: int) -> int:
-    """A signed 64-bit pattern; XOR with it gives hashes another order."""
-    value = (n * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
-    return value - (1 << 64) if value >> 63 else value
-
-
-def _wide(line: str) -> Column:
-    """The line with four bytes per character, so that any character is found at once."""
-    return F.encode(line, "UTF-32")
-
-
-def _shingle(wide: str, at: str, size: int) -> str:
-    return f"xxhash64(substring({wide}, 4 * {at} + 1, {4 * size}))"
-
-
-def _starts(wide: str, size: int) -> str:
-    return f"sequence(0, greatest(length({wide}) div 4 - {size}, 0))"
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     cut = docs.select("rank", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return cut.withColumn("hash", F.xxhash64("line"))
@@ -63,10 +48,54 @@ def _least_equal(similarity: float) -> int:
     return max(k for k in range(n + 1) if sum(chances[:k]) <= 0.001)
 
 
-def _exploded_grams(lines: DataFrame, line: str, size: int, *keys: str) -> DataFrame:
-    """A row ``(*keys, gram)`` for every shingle of every line; a shorter line is one itself."""
-    wide = lines.select(*keys, _wide(line).alias("wide"))
-    return wide.select(*keys, "wide", F.expr(f"explode({_starts('wide', size)})").alias("at")).select(*keys, F.expr(_shingle("wide", "at", size)).alias("gram"))
+def _gram_hashes(lines: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of ``size`` characters of each line, one line after the other, and their number per line.
+
+    A shorter line is one run itself.
+    """
+    padded = [line.ljust(size, "\0") for line in lines]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    lengths = np.array([len(line) for line in padded])
+    inside = np.ones(len(codes), dtype=bool)
+    inside[(np.cumsum(lengths)[:, None] - np.arange(1, size)).ravel()] = False  # runs into the next line
+    hashes, width = codes.astype(np.uint64), 1
+    while width < size:  # two runs, which may overlap, make a longer one
+        step = min(width, size - width)
+        hashes = hashes[:-step] * np.uint64(pow(_MULTIPLIER, step, 1 << 64)) + hashes[step:]
+        width += step
+    hashes = hashes[inside[: len(hashes)]]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(_MULTIPLIER)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes, lengths - size + 1
+
+
+def _blocks(characters: pd.Series) -> Iterator[slice]:
+    """Consecutive rows of few characters in all, or one row of many."""
+    ends = np.flatnonzero(np.diff(characters.cumsum() // _HASHED_CHARACTERS, append=-1)) + 1
+    return map(slice, [0, *ends[:-1]], ends)
+
+
+def _signatures(lines: DataFrame, size: int) -> DataFrame:
+    """``(hash, sketch, bands)`` of each different line of ``lines(hash, line)``."""
+    names = [f"band{b}" for b in range(_BANDS)]
+    shifts = np.arange(0, 64, 4, dtype=np.uint64)
+
+    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch.drop_duplicates("hash")
+            for rows in _blocks(batch["line"].str.len()):
+                block = batch.iloc[rows]
+                grams, counts = _gram_hashes(block["line"].tolist(), size)
+                starts = np.cumsum(counts) - counts
+                least = np.stack([np.minimum.reduceat(grams ^ order, starts) for order in _ORDERS], axis=1)
+                sketch = np.bitwise_or.reduce((least & np.uint64(15)) << shifts, axis=1)
+                bands = (least[:, ::2] * _ORDERS[1] + least[:, 1::2]) ^ _ORDERS[:_BANDS]
+                yield pd.DataFrame(np.column_stack((sketch, bands)).view(np.int64), columns=["sketch", *names]).assign(hash=block["hash"].to_numpy())
+
+    columns = ["hash", "sketch", *names]
+    found = lines.select("hash", "line").mapInPandas(lambda batches: (x[columns] for x in signed(batches)), ", ".join(f"{c} long" for c in columns))
+    return found.distinct().select("hash", "sketch", F.array(*names).alias("bands"))
 
 
 def _texts(hashes: DataFrame, lines: DataFrame, path: str) -> DataFrame:
@@ -78,27 +107,35 @@ def _texts(hashes: DataFrame, lines: DataFrame, path: str) -> DataFrame:
     return materialize(once.groupBy("hash").agg(F.min("line").alias("line")), path)
 
 
-def shingles(line: str, size: int) -> frozenset[str]:
-    """The different runs of ``size`` characters of a line; a shorter line is one itself."""
-    return frozenset(line[i : i + size] for i in range(max(1, len(line) - size + 1)))
+def _are_similar(common: int, a: int, b: int, similarity: float) -> bool:
+    """Whether sets of ``a`` and ``b`` members, ``common`` of them in both, have this Jaccard similarity."""
+    return common >= similarity * (a + b - common)
 
 
-def are_similar(a: frozenset[str], b: frozenset[str], similarity: float) -> bool:
-    """Whether the Jaccard similarity of two sets reaches ``similarity``."""
-    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
-        return False
-    common = len(a & b)
-    return common >= similarity * (len(a) + len(b) - common)
+def _different(hashes: np.ndarray) -> np.ndarray:
+    """The different values, in order."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
 
 
 def _truly_similar(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: float, path: str) -> DataFrame:
     """The pairs ``(a, b)`` of line hashes whose lines' sets of shingles are similar."""
 
+    def compared(a: np.ndarray, b: np.ndarray) -> bool:
+        a, b = _different(a), _different(b)
+        if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+            return False
+        both = np.sort(np.concatenate((a, b)))
+        return _are_similar(np.count_nonzero(both[1:] == both[:-1]), len(a), len(b), similarity)
+
     @F.pandas_udf("boolean")
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        cached = lru_cache(maxsize=256)(shingles)  # one line is often compared with many
-        for a, b in batches:
-            yield pd.Series([are_similar(cached(x, shingle), cached(y, shingle), similarity) for x, y in zip(a, b)], dtype="bool")
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        found = []
+        for rows in _blocks(a.str.len() + b.str.len()):
+            hashes, counts = _gram_hashes([*a[rows], *b[rows]], shingle)
+            grams = np.split(hashes, np.cumsum(counts)[:-1])
+            found += map(compared, grams[: len(grams) // 2], grams[len(grams) // 2 :])
+        return pd.Series(found, dtype="bool")
 
     both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
     return materialize(both.where(similar("a_line", "b_line")).select("a", "b"), path)
@@ -106,16 +143,9 @@ def _truly_similar(pairs: DataFrame, texts: DataFrame, shingle: int, similarity:
 
 def _gram_numbers(lines: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """The different shingles of all lines: the place of the line, and a number of the shingle."""
-    padded = [line.ljust(size, "\0") for line in lines]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-    lengths = np.array([len(line) for line in padded])
-    owner = np.repeat(np.arange(len(lines)), lengths)[: len(codes) - size + 1]
-    hashes = np.zeros(len(owner), dtype=np.uint64)
-    for k in range(size):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k : len(owner) + k]
-    inside = np.arange(len(owner)) + size <= np.cumsum(lengths)[owner]
-    different, number = np.unique(hashes[inside], return_inverse=True)
-    pairs = np.sort(owner[inside] * len(different) + number)
+    hashes, counts = _gram_hashes(lines, size)
+    different, number = np.unique(hashes, return_inverse=True)
+    pairs = np.sort(np.repeat(np.arange(len(lines)), counts) * len(different) + number)
     return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(different))
 
 
@@ -127,32 +157,41 @@ def links_of_block(lines: Sequence[str], parts: Sequence[int], sides: Sequence[i
     """
     owner, gram = _gram_numbers(lines, size)
     sizes = np.bincount(owner, minlength=len(lines))
+    grams = np.split(gram, np.cumsum(sizes)[:-1])
     least = np.ceil(similarity * sizes - 1e-9).astype(np.int64)
     # In any order of all shingles, similar lines share `shared` of the first ones, if so many are taken of each.
-    shared = min(4, int(least.min()))
-    rank = np.argsort(np.argsort(np.bincount(gram), kind="stable"))[gram]
-    order = np.lexsort((rank, owner))
+    shared = min(8, int(least.min()))
+    # The rarest come first; those of one line only need no comparison.
+    frequency = np.bincount(gram)
+    held = np.zeros(len(frequency), dtype=bool)  # the shingles of the line at hand
+    common = frequency[gram] > 1
+    owner, gram = owner[common], gram[common]
+    rank = np.argsort(np.argsort(frequency, kind="stable"))[gram]
+    order = np.argsort(owner * len(frequency) + rank)
     owner, rank = owner[order], rank[order]
-    ends = np.cumsum(sizes)
-    taken = np.arange(len(owner)) - (ends - sizes)[owner] < (sizes - least + shared)[owner]
+    ends = np.cumsum(np.bincount(owner, minlength=len(lines)))
+    taken = np.arange(len(owner)) < (ends - least + shared)[owner]
     owner, rank = owner[taken], rank[taken]
     first = np.split(rank, np.cumsum(np.bincount(owner, minlength=len(lines)))[:-1])
     having = owner[np.argsort(rank, kind="stable")]  # the lines of each shingle, one after the other
-    until = np.cumsum(np.bincount(rank))
-    since = np.concatenate(([0], until[:-1]))
+    frequency = np.bincount(rank)
+    since = np.cumsum(frequency) - frequency
 
     part, side, links = np.unique(parts, return_inverse=True)[1], np.asarray(sides), []
     compared = np.ones(len(lines), dtype=bool)
-    grams = lru_cache(maxsize=4096)(lambda i: shingles(lines[i], size))
     for i in range(len(lines)):
         if side.any() and not side.all():
             compared = side != side[i]
-        common = np.bincount(np.concatenate([having[since[g] : until[g]] for g in first[i].tolist()]), minlength=len(lines))[:i]
+        begin, times = since[first[i]], frequency[first[i]]
+        places = np.arange(times.sum()) + np.repeat(begin - np.cumsum(times) + times, times)
+        common = np.bincount(having[places], minlength=len(lines))[:i]
         close = (common >= shared) & compared[:i] & (part[:i] != part[i]) & (sizes[:i] >= least[i]) & (least[:i] <= sizes[i])
+        held[grams[i]] = True
         for j in np.flatnonzero(close).tolist():
-            if part[i] != part[j] and are_similar(grams(i), grams(j), similarity):
+            if part[i] != part[j] and _are_similar(np.count_nonzero(held[grams[j]]), sizes[i], sizes[j], similarity):
                 part[part == part[j]] = part[i]
                 links.append((j, i))
+        held[grams[i]] = False
     return links
 
 
@@ -193,13 +232,7 @@ def similar_lines(lines: DataFrame, shingle: int, similarity: float, path: str,
     larger one, all are first compared with the line that has most company;
     what that leaves unconnected is compared by rarest shingles.
     """
-    gram = _exploded_grams(lines, "line", shingle, "hash")
-    minima = [F.min(F.col("gram").bitwiseXOR(F.lit(_order(n + 1)))).alias(f"m{n}") for n in range(_BANDS * _ROWS)]
-    # Four bits of each minimum tell most pairs apart that share a band by chance.
-    sketch = F.expr(" | ".join(f"shiftleft(m{n} & 15L, {4 * n})" for n in range(_BANDS * _ROWS)))
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * _ROWS + r}" for r in range(_ROWS))) for b in range(_BANDS)))
-    signatures = materialize(gram.groupBy("hash").agg(*minima).select("hash", sketch.alias("sketch"), bands.alias("bands")), f"{path}/signatures")
-
+    signatures = materialize(_signatures(lines, shingle), f"{path}/signatures")
     members = signatures.select("hash", "sketch", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("lines")).where("lines > 1")
     members = materialize(members.join(shared, "band"), f"{path}/members")

@@ -114,6 +114,14 @@ def test_oversized_buckets_lose_no_link(spark):
     assert grouped(links, prints) == grouped(every, prints)
 
 
+def shingles(line, size):
+    return frozenset(line[i : i + size] for i in range(max(1, len(line) - size + 1)))
+
+
+def are_similar(a, b, similarity):
+    return len(a & b) >= similarity * len(a | b)
+
+
 def test_repeated_lines_keep_the_first(spark):
     long = prose(1, 40)
     near = long.replace("river", "rivet", 1)
@@ -162,7 +170,7 @@ def test_blocks_connect_what_all_pairs_connect():
         lines += [own, own.replace("a", "b", 1), f"{own} {prose(300 + i, 2)}"]
     lines = list(dict.fromkeys(lines))
     rng.shuffle(lines)
-    grams = [line_dedup.shingles(x, 8) for x in lines]
+    grams = [shingles(x, 8) for x in lines]
     every = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])]
     links = line_dedup.links_of_block(lines, range(len(lines)), [0] * len(lines), 8, 0.8)
     assert set(map(lambda x: tuple(sorted(x)), links)) <= set(every) and len(links) < len(every)
@@ -182,8 +190,8 @@ def test_banding_finds_nearly_all_similar_lines(spark, tmp_path):
     table = spark.createDataFrame([(x,) for x in lines], "line string").selectExpr("xxhash64(line) as hash", "line")
     found = {frozenset((r.a, r.b)) for r in line_dedup.similar_lines(table, 8, 0.8, str(tmp_path)).collect()}
     hashes = {r.line: r.hash for r in table.collect()}
-    grams = {x: line_dedup.shingles(x, 8) for x in lines}
-    want = {frozenset((hashes[a], hashes[b])) for a, b in zip(lines[::2], lines[1::2]) if line_dedup.are_similar(grams[a], grams[b], 0.8)}
+    grams = {x: shingles(x, 8) for x in lines}
+    want = {frozenset((hashes[a], hashes[b])) for a, b in zip(lines[::2], lines[1::2]) if are_similar(grams[a], grams[b], 0.8)}
     assert len(want) > 200 and len(found & want) >= 0.99 * len(want)
 
 
