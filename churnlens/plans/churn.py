@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.numeric import percent
+from churnlens.functions.partitions import split_large_partitions
 from churnlens.operators import churn_reports, evaluation, modeling
 from churnlens.operators.logistic import LogisticModel
 from churnlens.plans.context import DEFAULT_AS_OF, ShopContext
@@ -32,12 +33,19 @@ TRAINING_SUMMARY_SCHEMA = (
     "f1_score decimal(5,4), roc_auc double, training_samples int, test_samples int"
 )
 HELD_OUT_SCHEMA = "model_name string, accuracy double, roc_auc double, training_samples bigint, test_samples bigint"
+#: Customers whose encoded inputs, about 100 numbers each, one task reads.
+CUSTOMERS_PER_TASK = 100_000
 
 
 def _features(spark: SparkSession, location: str, as_of: dt.date) -> DataFrame:
     """The feature table at ``as_of``, written once to the work folder and cached."""
     features = ShopContext(spark, location, as_of).features
-    return materialize(features, fresh_work_path(spark, "features")).cache()
+    return _cached(materialize(features, fresh_work_path(spark, "features")))
+
+
+def _cached(features: DataFrame) -> DataFrame:
+    """A written feature table, cached in parts small enough to stay so when encoded."""
+    return split_large_partitions(features, "customer_id", CUSTOMERS_PER_TASK).cache()
 
 
 @dataclass
