@@ -405,7 +405,7 @@ def churn_end_to_end(
     output = output or fresh_work_path(spark, "churn-flow")
     ctx = ShopContext(spark, location, as_of)
     profile = materialize(ctx.profile, f"{output}/customer_profile")
-    features = materialize(ctx.features, table_path(output, "customer_ml_features")).cache()
+    features = _cached(materialize(ctx.features, table_path(output, "customer_ml_features")))
     split = make_split(features)
     model = _fit_logistic(split)
     model.save(f"{output}/model")
