@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.partitions import partitions_by_key
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first row in ``order``.
@@ -69,9 +71,10 @@ def lines_by_order(order_lines: DataFrame) -> DataFrame:
     The lines are shuffled once, by order; repeated lines are then dropped
     per (order_id, order_item_id) inside those partitions, so aggregations
     and joins on order_id that follow need no further shuffle of the lines.
+    Their partitions grow in number, not in size.
     """
     return (
-        order_lines.repartition("order_id")
+        partitions_by_key(order_lines, "order_id")
         .groupBy("order_id", "order_item_id")
         .agg(F.first("product_id").alias("product_id"), F.first("quantity").alias("quantity"))
     )

@@ -15,8 +15,9 @@ from churnlens.functions.current import (
     current_orders,
     current_predictions,
     latest_activity,
-    unique_lines,
+    lines_by_order,
 )
+from churnlens.functions.partitions import partitions_by_key
 from churnlens.operators.features import customer_features, customer_order_totals, customer_profile
 from churnlens.sources.tables import ShopTables
 
@@ -43,8 +44,13 @@ class ShopContext:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Order lines once per order_item_id."""
-        return unique_lines(self.tables.order_lines)
+        """Order lines once per order_item_id, partitioned by order."""
+        return lines_by_order(self.tables.order_lines)
+
+    @cached_property
+    def orders_beside_lines(self) -> DataFrame:
+        """Current version of every order, partitioned like the order lines."""
+        return current_orders(partitions_by_key(self.tables.shop_orders, "order_id", beside=self.tables.order_lines))
 
     @cached_property
     def totals(self) -> DataFrame:

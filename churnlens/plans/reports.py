@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.functions.current import lines_by_order
 from churnlens.operators import baskets, churn_reports, customer_reports, sales_reports
 from churnlens.plans.context import DEFAULT_AS_OF, ShopContext
 from churnlens.session import fresh_work_path, materialize
@@ -95,13 +94,13 @@ def churn_rate_backtest(spark: SparkSession, location: str) -> DataFrame:
 def category_revenue_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Line revenue, units and orders per category per order month."""
     ctx = ShopContext(spark, location)
-    return sales_reports.category_revenue_by_month(lines_by_order(ctx.tables.order_lines), ctx.orders, ctx.tables.products)
+    return sales_reports.category_revenue_by_month(ctx.lines, ctx.orders, ctx.tables.products)
 
 
 def order_revenue_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Recorded order value against the list-price value of the order's lines."""
     ctx = ShopContext(spark, location)
-    return sales_reports.order_revenue_reconciliation(lines_by_order(ctx.tables.order_lines), ctx.orders, ctx.tables.products)
+    return sales_reports.order_revenue_reconciliation(ctx.lines, ctx.orders_beside_lines, ctx.tables.products)
 
 
 def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
