@@ -94,7 +94,7 @@ def churn_rate_backtest(spark: SparkSession, location: str) -> DataFrame:
 def category_revenue_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Line revenue, units and orders per category per order month."""
     ctx = ShopContext(spark, location)
-    return sales_reports.category_revenue_by_month(ctx.lines, ctx.orders, ctx.tables.products)
+    return sales_reports.category_revenue_by_month(ctx.lines, ctx.orders_beside_lines, ctx.tables.products)
 
 
 def order_revenue_reconciliation(spark: SparkSession, location: str) -> DataFrame:

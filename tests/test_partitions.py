@@ -32,7 +32,7 @@ def test_order_lines_are_dealt_over_more_partitions_as_they_grow(spark):
     assert current.lines_by_order(lines.union(lines)).count() == 20_000
 
 
-@pytest.mark.parametrize("report", ["top_products", "order_revenue_reconciliation"])
+@pytest.mark.parametrize("report", ["top_products", "category_revenue_by_month", "order_revenue_reconciliation"])
 def test_order_lines_are_shuffled_once(spark, sf001, report):
     plan = getattr(reports, report)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(order_id" in plan
