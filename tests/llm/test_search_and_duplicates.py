@@ -10,6 +10,7 @@ import xxhash
 
 from churnlens.llm import jobs, line_dedup, simhash, topk_search
 from churnlens.llm.components import connected_components
+from churnlens.session import materialize
 
 WORDS = "river stone cloud amber fox lamp orbit velvet tiger maple harbor quartz ember willow falcon prism".split()
 
@@ -204,3 +205,31 @@ def test_rows_that_share_a_key_are_told_apart(spark):
     left = line_dedup.remove_repeated_lines(docs)
     assert left.count() == len(rows)
     assert sorted(((r.doc_id, r.text) for r in left.collect() if r.text), key=str) == sorted(want, key=str)
+
+
+def _joins(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {kind for kind in ("BroadcastHashJoin", "SortMergeJoin") if kind in plan}
+
+
+def test_texts_of_lines_are_joined_by_shuffle(spark, monkeypatch):
+    written = {}
+
+    def noted(df, path):
+        written[path.rsplit("/", 1)[1]] = _joins(df)
+        return materialize(df, path)
+
+    monkeypatch.setattr(line_dedup, "materialize", noted)
+    words = "the shop sells green tea and black coffee to all of its customers"
+    docs = spark.createDataFrame([(i, f"{words}, number {i}\n{words}") for i in range(20)], "doc_id long, text string")
+    assert line_dedup.remove_repeated_lines(docs).agg({"removed_lines": "sum"}).first()[0] > 0
+    growing = ("members", "texts", "similar", "kept")
+    assert [written[name] for name in growing] == [{"SortMergeJoin"}] * len(growing)
+
+
+def test_large_components_are_joined_by_shuffle(spark):
+    edges = spark.range(120_000).selectExpr("id * 2 as a", "id * 2 + 1 as b")
+    found = connected_components(spark, edges)
+    names = spark.range(240_000).withColumnRenamed("id", "node").join(found, "node")
+    assert _joins(names) == {"SortMergeJoin"}
+    assert names.count() == 240_000
