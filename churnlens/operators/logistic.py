@@ -9,7 +9,8 @@ the classes and the intercept is free, which leaves this objective so badly
 conditioned that first-order solvers stall far from the optimum. Newton's
 method converges in a few dozen steps: each step is one pass over the
 training rows in which every partition sums its gradient and Hessian with
-NumPy, and Spark adds the per-partition sums (1 + d + d^2 numbers each, for d
+NumPy. Most inputs are indicators and zero, so rows hold, and passes read, only
+the others. Spark adds the per-partition sums (1 + d + d^2 numbers each, for d
 inputs) in a grouped aggregation. Only those sums reach the driver, which
 solves the d x d system.
 
@@ -20,10 +21,13 @@ encoded input vector, so a saved model scores at full JVM speed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,27 +43,51 @@ class NewtonResult:
     objective: float
 
 
+def _products(row: np.ndarray, places: np.ndarray, x: np.ndarray, counts: np.ndarray, weight: np.ndarray, d: int) -> np.ndarray:
+    """Weighted sum over all rows of the products of each two of their ``d`` inputs, the last of which is always 1."""
+    n, width = len(counts), int(counts.max()) + 1
+    if 3 * width > d:  # few zeros
+        dense = np.zeros((n, d))
+        dense[row, places] = x
+        dense[:, -1] = 1.0
+        return (dense * weight[:, None]).T @ dense
+    slot = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at, value = np.full((width, n), d - 1), np.zeros((width, n))
+    at[slot, row], value[slot, row] = places, x
+    value[-1] = 1.0
+    half = np.zeros(d * d)
+    for k in range(width):
+        products = value[k:] * (value[k] * weight)
+        products[0] *= 0.5  # an input with itself, which the transposed half has as well
+        half += np.bincount((at[k] * d + at[k:]).ravel(), products.ravel(), minlength=d * d)
+    half = half.reshape(d, d)
+    return half + half.T
+
+
 def _partition_sums(beta: np.ndarray, c: float):
     """Per partition: objective, gradient and Hessian of the weighted log-loss at ``beta``."""
     d = len(beta)
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         g = np.zeros(d)
         h = np.zeros((d, d))
         obj = 0.0
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            x = np.stack(pdf["x"].to_numpy()).astype(float)
-            x = np.hstack([x, np.ones((len(pdf), 1))])
-            y = pdf["y"].to_numpy(dtype=float)
-            w = c * pdf["w"].to_numpy(dtype=float)
-            z = x @ beta
+            counts = pc.list_value_length(batch.column("x")).to_numpy()
+            places, x = (batch.column(name).flatten().to_numpy() for name in ("places", "x"))
+            y, w = (batch.column(name).to_numpy() for name in ("y", "w"))
+            row = np.repeat(np.arange(len(y)), counts)
+            w = c * w
+            z = np.bincount(row, x * beta[places], minlength=len(y)) + beta[-1]
             p = 0.5 * (1.0 + np.tanh(0.5 * z))
             obj += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
-            g += x.T @ (w * (p - y))
-            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
-        yield pd.DataFrame({"v": [np.concatenate([[obj], g, h.ravel()])]})
+            slope = w * (p - y)
+            g[:-1] += np.bincount(places, x * slope[row], minlength=d - 1)
+            g[-1] += slope.sum()
+            h += _products(row, places, x, counts, w * p * (1.0 - p), d)
+        yield pa.RecordBatch.from_pydict({"v": [np.concatenate([[obj], g, h.ravel()])]})
 
     return run
 
@@ -75,14 +103,17 @@ def _add_arrays(batches):
 
 
 def _sums(rows: DataFrame, beta: np.ndarray, c: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """Objective, gradient and Hessian summed over all rows, added up by Spark.
+    """Objective, gradient and Hessian summed over all ``rows(x, y, w)``, added up by Spark.
+
+    Inputs ``x`` lie at ``places``, or are all there if the rows have no such column.
 
     The per-partition sums are first added within about sqrt(partitions)
     groups, so the final element-wise aggregation shuffles sqrt(partitions)
     rather than partitions arrays.
     """
     d = len(beta)
-    parts = rows.mapInPandas(_partition_sums(beta, c), "v array<double>")
+    places = "places" if "places" in rows.columns else F.sequence(F.lit(0), F.size("x") - 1).alias("places")
+    parts = rows.select(places, "x", "y", "w").mapInArrow(_partition_sums(beta, c), "v array<double>")
     partitions = rows.rdd.getNumPartitions()
     parts = parts.repartition(int(math.ceil(math.sqrt(partitions)))).mapInPandas(_add_arrays, "v array<double>")
     totals = parts.select(F.posexplode("v").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
@@ -110,7 +141,7 @@ def _local_newton(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, iterati
     return beta
 
 
-def _warm_start(rows: DataFrame, c: float, sample_rows: int, seed: int) -> np.ndarray | None:
+def _warm_start(rows: DataFrame, inputs: int, c: float, sample_rows: int, seed: int) -> np.ndarray | None:
     """Coefficients fitted locally on a sample of at most about ``sample_rows`` rows.
 
     The sample's loss is scaled by 1 / fraction, so its optimum approximates
@@ -123,7 +154,8 @@ def _warm_start(rows: DataFrame, c: float, sample_rows: int, seed: int) -> np.nd
     sample = (rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows).toPandas()
     if len(sample) == 0:
         return None
-    x = np.stack(sample["x"].to_numpy()).astype(float)
+    x = np.zeros((len(sample), inputs))
+    x[np.repeat(np.arange(len(sample)), sample["x"].str.len()), np.concatenate(sample["places"])] = np.concatenate(sample["x"])
     return _local_newton(x, sample["y"].to_numpy(float), sample["w"].to_numpy(float), c / fraction)
 
 
@@ -147,14 +179,16 @@ def newton_l2_logistic(
     below ``tol`` relative to the coefficients. The starting point changes
     only the number of passes, not the optimum.
     """
+    vector = F.unwrap_udt(features)  # a dense vector has neither size nor indices
+    places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
     rows = df.select(
-        vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w")
+        places.alias("places"), vector["values"].alias("x"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w")
     ).persist()
-    first = rows.select(F.size("x").alias("d")).first()
+    first = df.select(F.coalesce(vector["size"], F.size(vector["values"])).alias("d")).first()
     d = (first["d"] if first else 0) + 1
     beta = np.zeros(d)
     if warm_start_rows > 0:
-        start = _warm_start(rows, c, warm_start_rows, seed)
+        start = _warm_start(rows, d - 1, c, warm_start_rows, seed)
         if start is not None and start.shape == beta.shape and np.all(np.isfinite(start)):
             beta = start
     penalty = np.ones(d)

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.functions.order_stats import nth_largest, order_statistics, running_totals
-from churnlens.operators import evaluation, modeling
+from churnlens.operators import evaluation, logistic, modeling
 from churnlens.operators.logistic import LogisticModel, newton_l2_logistic
 from churnlens.session import fresh_work_path
 from churnlens.sources.writers import ModelRun, log_model_run, save_predictions
@@ -245,6 +245,23 @@ def test_newton_sums_agree_with_tree_reduction(spark):
     assert np.allclose(flat[1], tree[1], rtol=1e-9, atol=1e-9) and np.allclose(flat[2], tree[2], rtol=1e-9, atol=1e-6)
 
 
+def test_newton_passes_read_only_inputs_that_are_not_zero(spark, monkeypatch):
+    from pyspark.ml.functions import vector_to_array
+
+    passes, sums = [], logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda rows, beta, c: passes.append(rows.agg(F.max(F.size("x"))).first()[0]) or sums(rows, beta, c))
+    values = ", ".join(f"'city {i}'" for i in range(40))
+    df = spark.range(800).selectExpr(
+        "id as customer_id", "int(20 + id % 50) as age", "if(id % 2 = 0, 'Male', 'Female') as gender", f"element_at(array({values}), int(1 + id % 40)) as city",
+        "id % 7 as total_orders", "double(id % 11) as total_spent", "double(id % 3) as avg_order_value", "int(id % 13) as days_since_last_order", "int(id % 5 = 0) as churn", "1.0D as weight",
+    )
+    model = modeling.fit_logistic(df)
+    local = model.encoding.transform(df).select(vector_to_array("features").alias("x"), "churn").toPandas()
+    beta = numpy_newton(np.array(local.x.tolist()), local.churn.to_numpy(float), np.ones(len(local)))
+    assert np.allclose(np.r_[model.coefficients, model.intercept], beta, atol=1e-7, rtol=1e-7)
+    assert len(model.names) == 47 and max(passes) == 7
+
+
 def test_order_statistics_collect_only_answers(spark, monkeypatch):
     table = spark.range(4000).selectExpr("int(id % 2) as label", "id / 2 as half")
     sizes, collect = [], type(table).collect
