@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from churnlens.operators import modeling
 from churnlens.plans import churn
 from churnlens.session import fresh_work_path
 
@@ -46,3 +48,12 @@ def test_most_important_features_come_first(spark, sf001):
     sizes = [r.abs_coefficient for r in every]
     assert sizes == sorted((abs(r.coefficient) for r in every), reverse=True)
     assert [tuple(r) for r in churn.feature_importance(spark, sf001, k=3).collect()] == [tuple(r) for r in every[:3]]
+
+
+def test_forest_keeps_the_places_of_rows_and_grows_the_same_trees(spark):
+    rows = spark.range(3000).selectExpr("(id * 37) % 101 as a", "(id * 53) % 89 as b", "id % 7 as c", "1.0 as weight")
+    rows = rows.withColumn("churn", F.expr("cast((a * b + c) % 5 > 2 as int)"))
+    rows = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows).cache()
+    forest = modeling.random_forest(trees=4, max_depth=12)
+    assert forest.getCacheNodeIds()
+    assert forest.fit(rows).toDebugString.split("\n", 1)[1] == forest.copy({forest.cacheNodeIds: False}).fit(rows).toDebugString.split("\n", 1)[1]
