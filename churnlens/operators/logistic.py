@@ -21,7 +21,7 @@ encoded input vector, so a saved model scores at full JVM speed.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -43,18 +43,49 @@ class NewtonResult:
     objective: float
 
 
-def _products(row: np.ndarray, places: np.ndarray, x: np.ndarray, counts: np.ndarray, weight: np.ndarray, d: int) -> np.ndarray:
+@dataclass(frozen=True)
+class Objective:
+    """One fit: its ``c``, and the part of the rows that it leaves out, if any."""
+
+    c: float
+    left_out: int | None = None
+
+
+class _Batch:
+    """Training rows in memory: for each row its inputs that are not zero, and a last input that is always 1."""
+
+    def __init__(self, places: np.ndarray, x: np.ndarray, counts: np.ndarray, y: np.ndarray, w: np.ndarray, part: np.ndarray, d: int):
+        n, width = len(counts), int(counts.max(initial=0)) + 1
+        row = np.repeat(np.arange(n), counts)
+        slot = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.at, self.value = np.full((width, n), d - 1), np.zeros((width, n))
+        self.at[slot, row], self.value[slot, row] = places, x
+        self.value[-1] = 1.0
+        self.y, self.w, self.part, self.d = y, w, part, d
+
+    def sums(self, fit: Objective, beta: np.ndarray) -> np.ndarray:
+        """Objective, gradient and Hessian of the weighted log-loss at ``beta``, one after the other."""
+        at, value, y, w = self.at, self.value, self.y, fit.c * self.w
+        if fit.left_out is not None:
+            kept = np.flatnonzero(self.part != fit.left_out)
+            at, value, y, w = at[:, kept], value[:, kept], y[kept], w[kept]
+        z = np.sum(value * beta[at], axis=0)
+        p = 0.5 * (1.0 + np.tanh(0.5 * z))
+        obj = float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
+        g = np.bincount(at.ravel(), (value * (w * (p - y))).ravel(), minlength=self.d)
+        weight = w * p * (1.0 - p)
+        bent = np.flatnonzero(weight)  # the others add exactly nothing to the Hessian
+        return np.concatenate([[obj], g, _products(at[:, bent], value[:, bent], weight[bent], self.d).ravel()])
+
+
+def _products(at: np.ndarray, value: np.ndarray, weight: np.ndarray, d: int) -> np.ndarray:
     """Weighted sum over all rows of the products of each two of their ``d`` inputs, the last of which is always 1."""
-    n, width = len(counts), int(counts.max()) + 1
+    width, n = at.shape
     if 3 * width > d:  # few zeros
         dense = np.zeros((n, d))
-        dense[row, places] = x
+        dense[np.arange(n), at] = value
         dense[:, -1] = 1.0
         return (dense * weight[:, None]).T @ dense
-    slot = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at, value = np.full((width, n), d - 1), np.zeros((width, n))
-    at[slot, row], value[slot, row] = places, x
-    value[-1] = 1.0
     half = np.zeros(d * d)
     for k in range(width):
         products = value[k:] * (value[k] * weight)
@@ -64,30 +95,29 @@ def _products(row: np.ndarray, places: np.ndarray, x: np.ndarray, counts: np.nda
     return half + half.T
 
 
-def _partition_sums(beta: np.ndarray, c: float):
-    """Per partition: objective, gradient and Hessian of the weighted log-loss at ``beta``."""
-    d = len(beta)
+Sums = tuple[float, np.ndarray, np.ndarray]
+
+
+def _apart(flat: np.ndarray, d: int) -> Sums:
+    """Objective, gradient and Hessian from one array."""
+    return float(flat[0]), flat[1 : 1 + d], flat[1 + d :].reshape(d, d)
+
+
+def _partition_sums(points: list[tuple[Objective, np.ndarray]]):
+    """Per partition: the sums of all ``points``, one after the other."""
+    d = len(points[0][1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        g = np.zeros(d)
-        h = np.zeros((d, d))
-        obj = 0.0
+        total = np.zeros((len(points), 1 + d + d * d))
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             counts = pc.list_value_length(batch.column("x")).to_numpy()
             places, x = (batch.column(name).flatten().to_numpy() for name in ("places", "x"))
-            y, w = (batch.column(name).to_numpy() for name in ("y", "w"))
-            row = np.repeat(np.arange(len(y)), counts)
-            w = c * w
-            z = np.bincount(row, x * beta[places], minlength=len(y)) + beta[-1]
-            p = 0.5 * (1.0 + np.tanh(0.5 * z))
-            obj += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
-            slope = w * (p - y)
-            g[:-1] += np.bincount(places, x * slope[row], minlength=d - 1)
-            g[-1] += slope.sum()
-            h += _products(row, places, x, counts, w * p * (1.0 - p), d)
-        yield pa.RecordBatch.from_pydict({"v": [np.concatenate([[obj], g, h.ravel()])]})
+            rows = _Batch(places, x, counts, *(batch.column(name).to_numpy() for name in ("y", "w", "part")), d)
+            for i, (fit, beta) in enumerate(points):
+                total[i] += rows.sums(fit, beta)
+        yield pa.RecordBatch.from_pydict({"v": [total.ravel()]})
 
     return run
 
@@ -102,61 +132,87 @@ def _add_arrays(batches):
         yield pd.DataFrame({"v": [total]})
 
 
-def _sums(rows: DataFrame, beta: np.ndarray, c: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """Objective, gradient and Hessian summed over all ``rows(x, y, w)``, added up by Spark.
-
-    Inputs ``x`` lie at ``places``, or are all there if the rows have no such column.
+def _pass(rows: DataFrame, points: list[tuple[Objective, np.ndarray]]) -> list[Sums]:
+    """For each point its sums over all ``rows(places, x, y, w, part)``, added up by Spark in one pass.
 
     The per-partition sums are first added within about sqrt(partitions)
     groups, so the final element-wise aggregation shuffles sqrt(partitions)
     rather than partitions arrays.
     """
-    d = len(beta)
-    places = "places" if "places" in rows.columns else F.sequence(F.lit(0), F.size("x") - 1).alias("places")
-    parts = rows.select(places, "x", "y", "w").mapInArrow(_partition_sums(beta, c), "v array<double>")
+    parts = rows.mapInArrow(_partition_sums(points), "v array<double>")
     partitions = rows.rdd.getNumPartitions()
     parts = parts.repartition(int(math.ceil(math.sqrt(partitions)))).mapInPandas(_add_arrays, "v array<double>")
-    totals = parts.select(F.posexplode("v").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
-    flat = np.zeros(1 + d + d * d)
-    for r in totals:
-        flat[r["i"]] = r["v"]
-    return float(flat[0]), flat[1 : 1 + d], flat[1 + d :].reshape(d, d)
+    totals = parts.select(F.posexplode("v").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).toArrow()
+    d = len(points[0][1])
+    flat = np.zeros(len(points) * (1 + d + d * d))
+    flat[totals.column("i").to_numpy()] = totals.column("v").to_numpy()
+    return [_apart(v, d) for v in flat.reshape(len(points), -1)]
 
 
-def _local_newton(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float, iterations: int = 100) -> np.ndarray:
-    """Newton's method on rows held locally; used only to pick a starting point."""
-    n, d = x.shape
-    xa = np.hstack([x, np.ones((n, 1))])
-    penalty = np.ones(d + 1)
-    penalty[-1] = 0.0
-    beta = np.zeros(d + 1)
-    for _ in range(iterations):
-        p = 0.5 * (1.0 + np.tanh(0.5 * (xa @ beta)))
-        grad = c * xa.T @ (w * (p - y)) + penalty * beta
-        hess = c * (xa * (w * p * (1.0 - p))[:, None]).T @ xa + np.diag(penalty) + np.diag(np.full(d + 1, 1e-12))
-        step = np.linalg.solve(hess, grad)
-        beta = beta - step
-        if np.max(np.abs(step)) < 1e-12:
-            break
-    return beta
+def _sums(rows: DataFrame, beta: np.ndarray, c: float) -> Sums:
+    """The sums of one fit over all ``rows(x, y, w)``.
 
-
-def _warm_start(rows: DataFrame, inputs: int, c: float, sample_rows: int, seed: int) -> np.ndarray | None:
-    """Coefficients fitted locally on a sample of at most about ``sample_rows`` rows.
+    Inputs ``x`` lie at ``places``, or are all there if the rows have no such column.
+    """
+    places = "places" if "places" in rows.columns else F.sequence(F.lit(0), F.size("x") - 1).alias("places")
+    return _pass(rows.select(places, "x", "y", "w", F.lit(0).alias("part")), [(Objective(c), beta)])[0]
+
+
+class _Descent:
+    """Damped Newton steps of one fit, which asks for the sums at ``candidate`` until it is ``done``."""
+
+    def __init__(self, fit: Objective, start: np.ndarray, max_iter: int, tol: float):
+        self.fit, self.max_iter, self.tol = fit, max_iter, tol
+        self.penalty = np.ones(len(start))
+        self.penalty[-1] = 0.0
+        self.beta, self.candidate, self.obj = start, start, math.inf
+        self.step, self.t = np.zeros(len(start)), 1.0
+        self.iterations, self.converged, self.done = -1, False, False
+
+    def take(self, loss: float, g: np.ndarray, h: np.ndarray) -> None:
+        """Accept the candidate with these sums, or halve the step if the objective has grown."""
+        obj = loss + 0.5 * float(np.sum(self.penalty * self.candidate**2))
+        if self.iterations >= 0 and not (obj <= self.obj + 1e-12 * max(1.0, abs(self.obj)) or self.t < 1e-8):
+            self.t *= 0.5
+        else:
+            moved = np.max(np.abs(self.candidate - self.beta))
+            self.beta, self.obj, self.t = self.candidate, obj, 1.0
+            self.iterations += 1
+            self.converged = self.iterations > 0 and bool(moved <= self.tol * max(1.0, float(np.max(np.abs(self.beta)))))
+            self.done = self.converged or self.iterations >= self.max_iter
+            hess = h + np.diag(self.penalty) + np.diag(np.full(len(g), 1e-12))
+            self.step = np.linalg.solve(hess, g + self.penalty * self.beta)
+        self.candidate = self.beta - self.t * self.step
+
+
+def _descend(sums: Callable, fits: list[Objective], starts: list[np.ndarray], max_iter: int, tol: float) -> list[_Descent]:
+    """Minimise all objectives together: every call of ``sums`` serves each fit that is not done."""
+    descents = [_Descent(fit, start, max_iter, tol) for fit, start in zip(fits, starts)]
+    while left := [f for f in descents if not f.done]:
+        for descent, found in zip(left, sums([(f.fit, f.candidate) for f in left])):
+            descent.take(*found)
+    return descents
+
+
+def _warm_starts(rows: DataFrame, d: int, fits: list[Objective], sample_rows: int, seed: int) -> list[np.ndarray]:
+    """Per fit, coefficients fitted locally on a sample of at most about ``sample_rows`` rows.
 
     The sample's loss is scaled by 1 / fraction, so its optimum approximates
     the full objective's; the distributed iterations then finish exactly.
     """
+    cold = [np.zeros(d) for _ in fits]
     n = rows.count()
     if n == 0:
-        return None
+        return cold
     fraction = min(1.0, sample_rows / n)
     sample = (rows.sample(fraction=fraction, seed=seed) if fraction < 1.0 else rows).toPandas()
     if len(sample) == 0:
-        return None
-    x = np.zeros((len(sample), inputs))
-    x[np.repeat(np.arange(len(sample)), sample["x"].str.len()), np.concatenate(sample["places"])] = np.concatenate(sample["x"])
-    return _local_newton(x, sample["y"].to_numpy(float), sample["w"].to_numpy(float), c / fraction)
+        return cold
+    counts = sample["x"].str.len().to_numpy()
+    batch = _Batch(np.concatenate(sample["places"]), np.concatenate(sample["x"]), counts, *(sample[c].to_numpy() for c in ("y", "w", "part")), d)
+    scaled = [Objective(fit.c / fraction, fit.left_out) for fit in fits]
+    found = _descend(lambda points: [_apart(batch.sums(*p), d) for p in points], scaled, cold, max_iter=100, tol=1e-10)
+    return [f.beta if np.all(np.isfinite(f.beta)) else zeros for f, zeros in zip(found, cold)]
 
 
 def newton_l2_logistic(
@@ -179,43 +235,41 @@ def newton_l2_logistic(
     below ``tol`` relative to the coefficients. The starting point changes
     only the number of passes, not the optimum.
     """
+    return newton_l2_logistics(df, [Objective(c)], None, features, label, weight, max_iter, tol, warm_start_rows, seed)[0]
+
+
+def newton_l2_logistics(
+    df: DataFrame,
+    fits: list[Objective],
+    part: str | None = None,
+    features: str = "features",
+    label: str = "churn",
+    weight: str = "weight",
+    max_iter: int = 1000,
+    tol: float = 1e-10,
+    warm_start_rows: int = 10_000,
+    seed: int = 42,
+) -> list[NewtonResult]:
+    """Several fits as by :func:`newton_l2_logistic`, which share every pass over the rows.
+
+    A fit leaves out the rows whose integer column ``part`` equals its ``left_out``.
+    """
     vector = F.unwrap_udt(features)  # a dense vector has neither size nor indices
     places = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
     rows = df.select(
-        places.alias("places"), vector["values"].alias("x"), F.col(label).cast("double").alias("y"), F.col(weight).cast("double").alias("w")
+        places.alias("places"),
+        vector["values"].alias("x"),
+        F.col(label).cast("double").alias("y"),
+        F.col(weight).cast("double").alias("w"),
+        (F.col(part) if part else F.lit(0)).cast("int").alias("part"),
     ).persist()
     first = df.select(F.coalesce(vector["size"], F.size(vector["values"])).alias("d")).first()
     d = (first["d"] if first else 0) + 1
-    beta = np.zeros(d)
-    if warm_start_rows > 0:
-        start = _warm_start(rows, d - 1, c, warm_start_rows, seed)
-        if start is not None and start.shape == beta.shape and np.all(np.isfinite(start)):
-            beta = start
-    penalty = np.ones(d)
-    penalty[-1] = 0.0
-    obj, g, h = _sums(rows, beta, c)
-    obj += 0.5 * float(np.sum(penalty * beta**2))
-    iterations, converged = 0, False
-    while iterations < max_iter:
-        iterations += 1
-        grad = g + penalty * beta
-        hess = h + np.diag(penalty) + np.diag(np.full(d, 1e-12))
-        step = np.linalg.solve(hess, grad)
-        t = 1.0
-        while True:
-            candidate = beta - t * step
-            c_obj, c_g, c_h = _sums(rows, candidate, c)
-            c_obj += 0.5 * float(np.sum(penalty * candidate**2))
-            if c_obj <= obj + 1e-12 * max(1.0, abs(obj)) or t < 1e-8:
-                break
-            t *= 0.5
-        moved = np.max(np.abs(candidate - beta))
-        beta, obj, g, h = candidate, c_obj, c_g, c_h
-        if moved <= tol * max(1.0, float(np.max(np.abs(beta)))):
-            converged = True
-            break
+    starts = _warm_starts(rows, d, fits, warm_start_rows, seed) if warm_start_rows > 0 else [np.zeros(d) for _ in fits]
+    alone = len(fits) == 1 and fits[0].left_out is None
+    found = _descend(lambda points: [_sums(rows, points[0][1], fits[0].c)] if alone else _pass(rows, points), fits, starts, max_iter, tol)
     rows.unpersist()
-    return NewtonResult(beta[:-1].copy(), float(beta[-1]), iterations, converged, obj)
+    return [NewtonResult(f.beta[:-1].copy(), float(f.beta[-1]), f.iterations, f.converged, f.obj) for f in found]
 
 
 def probability(features: str, coefficients, intercept: float) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.order_stats import order_statistics
-from churnlens.operators.logistic import LogisticModel, newton_l2_logistic
+from churnlens.operators.logistic import LogisticModel, Objective, newton_l2_logistics
 
 NUMERIC_INPUTS = ("age", "total_orders", "total_spent", "avg_order_value", "days_since_last_order")
 CATEGORICAL_INPUTS = ("gender", "city")
@@ -201,20 +201,28 @@ def fit_logistic(
     Minimises 0.5 |w|^2 + C * sum(weight * log-loss) exactly, with unscaled
     inputs and an unpenalised intercept (see :mod:`churnlens.operators.logistic`).
     """
+    return fit_logistics(train, [Objective(c)], None, numeric, categorical, max_iter, tol)[0]
+
+
+def fit_logistics(
+    train: DataFrame,
+    fits: Sequence[Objective],
+    part: str | None = None,
+    numeric: Sequence[str] = NUMERIC_INPUTS,
+    categorical: Sequence[str] = CATEGORICAL_INPUTS,
+    max_iter: int = 1000,
+    tol: float = 1e-10,
+) -> list[LogisticModel]:
+    """Several fits as by :func:`fit_logistic` that share the encoding and every pass over the rows.
+
+    Each may leave out the rows of one value of ``part``. An indicator of a
+    value that only those rows have gets the coefficient 0, as if it were unseen.
+    """
     encoding = fit_inputs(train, numeric, categorical)
-    encoded = encoding.transform(train).select(FEATURES, LABEL, WEIGHT).cache()
-    try:
-        fit = newton_l2_logistic(encoded, c=c, max_iter=max_iter, tol=tol)
-    finally:
-        encoded.unpersist()
-    return LogisticModel(
-        encoding,
-        input_names(encoding, numeric, categorical),
-        fit.coefficients,
-        fit.intercept,
-        fit.iterations,
-        fit.converged,
-    )
+    encoded = encoding.transform(train).select(FEATURES, LABEL, WEIGHT, *([part] if part else []))
+    names = input_names(encoding, numeric, categorical)
+    found = newton_l2_logistics(encoded, list(fits), part, max_iter=max_iter, tol=tol)
+    return [LogisticModel(encoding, names, f.coefficients, f.intercept, f.iterations, f.converged) for f in found]
 
 
 def random_forest(trees: int = 100, seed: int = 42, max_depth: int = 30, max_bins: int = 128) -> RandomForestClassifier:

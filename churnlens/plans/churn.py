@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.numeric import percent
 from churnlens.functions.partitions import split_large_partitions
 from churnlens.operators import churn_reports, evaluation, modeling
-from churnlens.operators.logistic import LogisticModel
+from churnlens.operators.logistic import LogisticModel, Objective
 from churnlens.plans.context import DEFAULT_AS_OF, ShopContext
 from churnlens.session import fresh_work_path, materialize, work_path
 from churnlens.sources.tables import table_path
@@ -270,7 +270,7 @@ def cross_validated_tuning(
     strengths: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0),
     folds: int = 3,
     seed: int = 42,
-    concurrent_fits: int = 4,
+    concurrent_ranks: int = 4,
 ) -> DataFrame:
     """Choose the inverse regularisation strength C by k-fold cross-validation on training rows.
 
@@ -278,21 +278,25 @@ def cross_validated_tuning(
     repeatable. Each candidate C is fitted k times (penalty scaled to the
     fold's weight total) and scored by mean held-fold AUC; the best C (the
     smaller on a tie) is refitted on all training rows and evaluated on the
-    test rows. The fold fits are independent and run ``concurrent_fits`` at a
-    time. Returns one row per candidate: c, mean_cv_auc, chosen, and the
+    test rows. All fold fits share each pass over the training rows; their
+    scores are ranked ``concurrent_ranks`` at a time. Returns one row per candidate: c, mean_cv_auc, chosen, and the
     test accuracy and AUC of the chosen one.
     """
     split = make_split(_features(spark, location, as_of))
     fold = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("customer_id")), F.lit(folds))
     train = split.train.withColumn("_fold", fold).cache()
 
-    def fold_auc(task: tuple[float, int]) -> tuple[float, float]:
-        c, k = task
-        model = modeling.fit_logistic(train.where(F.col("_fold") != k), c=c)
-        return c, _auc(held_out_scores(model, train.where(F.col("_fold") == k))) or 0.0
+    fits = [Objective(c, k) for c in strengths for k in range(folds)]
+    models = modeling.fit_logistics(train, fits, "_fold")
 
-    with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
-        scores = list(pool.map(fold_auc, [(c, k) for c in strengths for k in range(folds)]))
+    def fold_auc(fit: Objective, model: LogisticModel) -> tuple[float, float]:
+        scored = held_out_scores(model, train.where(F.col("_fold") == fit.left_out))
+        auc = _auc(scored) or 0.0
+        scored.unpersist()
+        return fit.c, auc
+
+    with ThreadPoolExecutor(max_workers=concurrent_ranks) as pool:
+        scores = list(pool.map(fold_auc, fits, models))
     results = [(c, sum(a for cc, a in scores if cc == c) / folds) for c in strengths]
     best = max(results, key=lambda r: (r[1], -r[0]))[0]
     model = _fit_logistic(split, c=best)

@@ -192,6 +192,25 @@ def test_newton_fit_matches_numpy_and_survives_save(spark):
     assert encoded[5:] == [0.0] * (len(encoded) - 5)
 
 
+def test_fits_that_leave_out_parts_share_their_passes(spark, monkeypatch):
+    from pyspark.ml.functions import vector_to_array
+
+    df = feature_rows(spark).withColumn("part", (F.col("customer_id") % 3).cast("int"))
+    rows = modeling.with_weights(df, {k: v for k, (_, v) in modeling.class_weights(df).items()}).cache()
+    passes = []
+    one_pass = logistic._pass
+    monkeypatch.setattr(logistic, "_pass", lambda *args: passes.append(len(args[1])) or one_pass(*args))
+    fits = [logistic.Objective(c, part) for c in (0.1, 1.0) for part in range(3)]
+    together = modeling.fit_logistics(rows, fits, "part")
+    assert passes[0] == len(fits) and len(passes) < len(fits) * 3
+    columns = vector_to_array("features").alias("x"), "churn", "weight", "part"
+    local = together[0].encoding.transform(rows).select(*columns).toPandas()
+    for fit, model in zip(fits, together):
+        kept = local[local.part != fit.left_out]
+        beta = numpy_newton(np.array(kept.x.tolist()), kept.churn.to_numpy(float), kept.weight.to_numpy(float), fit.c)
+        assert model.converged and np.allclose(np.r_[model.coefficients, model.intercept], beta, atol=1e-7, rtol=1e-7)
+
+
 def test_predictions_replace_and_log_appends(spark):
     scores = spark.createDataFrame([(1, 1, Decimal("0.9000")), (2, 0, Decimal("0.1000"))], "customer_id bigint, churn_prediction int, churn_probability decimal(5,4)")
     path = fresh_work_path(spark, "preds")
