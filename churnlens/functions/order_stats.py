@@ -91,19 +91,23 @@ def order_statistics(
 
 def _narrow(df: DataFrame, targets: list[_Target], accuracy: int) -> None:
     slack = 4.0 / accuracy
-    bounds = []
-    aggs = []
-    for i, t in enumerate(targets):
+    fractions: dict[tuple, list[float]] = {}  # targets in one band share its sketch, the largest part of a pass
+    bands, places = {}, []
+    for t in targets:
         j = t.rank - t.below
         centre = (j + 0.5) / t.size
         lo_f, hi_f = max(0.0, centre - slack), min(1.0, centre + slack)
-        bounds.append((lo_f, hi_f))
-        banded = F.when(t.in_band(), t.value)
-        aggs.append(F.percentile_approx(banded, [lo_f, hi_f], accuracy).alias(f"q{i}"))
-    quantiles = df.agg(*aggs).first()
+        key = _band_key(t)
+        bands.setdefault(key, F.when(t.in_band(), t.value))
+        asked = fractions.setdefault(key, [])
+        places.append((key, len(asked)))
+        asked += [lo_f, hi_f]
+    sketches = df.agg(*[F.percentile_approx(bands[k], asked, accuracy).alias(f"q{i}") for i, (k, asked) in enumerate(fractions.items())]).first()
+    quantiles = dict(zip(fractions, sketches))
     counts = []
     for i, t in enumerate(targets):
-        a, b = quantiles[i]
+        key, place = places[i]
+        a, b = quantiles[key][place : place + 2]
         band = t.in_band()
         counts.append(F.count_if(band & (t.value < F.lit(a))).alias(f"lt{i}"))
         counts.append(F.count_if(band & (t.value <= F.lit(b))).alias(f"le{i}"))

@@ -33,6 +33,15 @@ def test_order_statistics_match_sorting(spark):
     assert got == [present[r] if r < len(present) else None for r in ranks]
 
 
+def test_ranks_of_one_column_share_a_quantile_sketch(spark, monkeypatch):
+    sketches, sketch = [], F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda *args: sketches.append(1) or sketch(*args))
+    df = spark.range(5000).select((F.col("id") * 7 % 5000).alias("v"))
+    ranks = [0, 1249, 1250, 2500, 4999]
+    assert order_statistics(df, [(F.col("v"), r) for r in ranks], accuracy=100, max_band=100, max_collect=200, max_rounds=1) == ranks
+    assert len(sketches) == 1
+
+
 def test_nth_largest_counts_nulls_first(spark):
     df = spark.createDataFrame([(None,), (None,), (5,), (9,), (7,)], "v int")
     assert nth_largest(df, F.col("v"), 2) == (True, None)
