@@ -211,7 +211,7 @@ def _warm_starts(rows: DataFrame, d: int, fits: list[Objective], sample_rows: in
     counts = sample["x"].str.len().to_numpy()
     batch = _Batch(np.concatenate(sample["places"]), np.concatenate(sample["x"]), counts, *(sample[c].to_numpy() for c in ("y", "w", "part")), d)
     scaled = [Objective(fit.c / fraction, fit.left_out) for fit in fits]
-    found = _descend(lambda points: [_apart(batch.sums(*p), d) for p in points], scaled, cold, max_iter=100, tol=1e-10)
+    found = _descend(lambda points: [_apart(batch.sums(*p), d) for p in points], scaled, cold, max_iter=100, tol=1e-12)
     return [f.beta if np.all(np.isfinite(f.beta)) else zeros for f, zeros in zip(found, cold)]
 
 
