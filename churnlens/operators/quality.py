ingest_base_tables: prepare rows once and look up parents by their keys

Symptom: ingest_base_tables shuffled 1135 MB for 0.12 GB of input, 9.5 times what it read.
Evidence: Kept and quarantined rows each repeated all de-duplication and joins of a table, and whole order, line and activity rows were shuffled once more for every parent they reference; orders were also de-duplicated twice.
Fix: Each table's rows are written once with the rules they break, and both parts read that copy. Keys that a parent lacks are found from the key columns alone; rows are joined with those, by broadcast only while they are below Spark's size limit.
Effect: at 1 GB of input CPU 1201 -> 739 s, shuffle 11.65 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 4.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 538 -> 537 MB; at 6 GB of input CPU 5064 -> 3284 s, shuffle 70.84 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 16.52 -> 30.09 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 717 -> 604 MB; with hot keys, at 1 GB of input CPU 1165 -> 727 s, shuffle 11.48 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 4.91 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 773 -> 537 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.current import current_orders, latest_activity
+from churnlens.session import materialize
 from churnlens.sources.schemas import KEYS, RELATIONSHIPS
 
 
@@ -178,12 +179,13 @@ def _rule_failures(rules: list[tuple[str, Column]]) -> Column:
     return F.concat_ws(",", *[F.when(broken(cond), F.lit(name)) for name, cond in rules])
 
 
-def _flag_known(df: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
-    keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return df.join(keys.withColumn(flag, F.lit(True)), col, "left")
+def _flag_known(df: DataFrame, col: str, missing: DataFrame, flag: str) -> DataFrame:
+    """``df`` with a ``flag`` that is true where ``col`` has a value that is not among the ``missing`` ones, else null."""
+    found = df.join(missing.withColumn("_missing", F.lit(True)), col, "left")
+    return found.withColumn(flag, F.when(F.col(col).isNotNull() & F.col("_missing").isNull(), True)).drop("_missing")
 
 
-def curate_tables(raw: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
+def curate_tables(raw: Mapping[str, DataFrame], scratch: str) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
     """Split each base table into kept, quarantined and dropped rows.
 
     Exact repeated rows are dropped; in shop_orders only the current version
@@ -192,17 +194,31 @@ def curate_tables(raw: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, Da
     its ``rule`` column names what it broke. Returns per table
     ``(curated, quarantined, deduplicated)``; rows read = dropped + curated +
     quarantined with dropped = read - deduplicated.
+
+    The rows and what they broke are written to ``scratch`` once per table.
+    Both parts read that copy, so it must stay until they are written.
     """
     customers, products = raw["customers"], raw["products"]
     orders, lines, activity = raw["shop_orders"], raw["order_lines"], raw["customer_activity"]
     out: dict[str, tuple[DataFrame, DataFrame, DataFrame]] = {}
 
     def split(name: str, deduped: DataFrame, rules: list[tuple[str, Column]], columns: list[str]):
-        tagged = deduped.withColumn("rule", _rule_failures(rules))
+        tagged = materialize(deduped.select(*columns, _rule_failures(rules).alias("rule")), f"{scratch}/{name}")
         curated = tagged.where(F.col("rule") == "").select(*columns)
-        quarantined = tagged.where(F.col("rule") != "").select(*columns, "rule")
+        quarantined = tagged.where(F.col("rule") != "")
         out[name] = (curated, quarantined, deduped)
 
+    def missing(child: str, col: str, parent: str) -> DataFrame:
+        """Values of ``col`` that the parent lacks, found from the key columns alone.
+
+        They are written so that their size is known when rows are joined with
+        them: rows are shuffled for that only if too many values are missing
+        for a broadcast.
+        """
+        keys = raw[child].select(col, F.lit(False).alias("known")).union(raw[parent].select(col, F.lit(True)))
+        unknown = keys.where(F.col(col).isNotNull()).groupBy(col).agg(F.bool_or("known").alias("known")).where("not known")
+        return materialize(unknown.select(col), f"{scratch}/missing/{child}-{col}")
+
     base_rules = {t: [(n, make()) for n, make in rs] for t, rs in ROW_RULES.items()}
 
     c = customers.distinct()
@@ -211,23 +227,23 @@ def curate_tables(raw: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, Da
     p = products.distinct()
     split("products", p, base_rules["products"], products.columns)
 
-    o = _flag_known(current_orders(orders.distinct()), "customer_id", customers, "customer_id", "_known")
+    o = _flag_known(current_orders(orders), "customer_id", missing("shop_orders", "customer_id", "customers"), "_known")
     o_rules = [r for r in base_rules["shop_orders"]] + [
         ("customer_id_known", F.col("customer_id").isNull() | F.col("_known").isNotNull()),
     ]
     split("shop_orders", o, o_rules, orders.columns)
 
-    ln = _flag_known(lines.distinct(), "order_id", orders, "order_id", "_order_known")
-    ln = _flag_known(ln, "product_id", products, "product_id", "_product_known")
+    ln = _flag_known(lines.distinct(), "order_id", missing("order_lines", "order_id", "shop_orders"), "_order_known")
+    ln = _flag_known(ln, "product_id", missing("order_lines", "product_id", "products"), "_product_known")
     l_rules = [
         ("order_id_known", F.col("_order_known").isNotNull()),
         ("product_id_known", F.col("_product_known").isNotNull()),
     ] + base_rules["order_lines"]
     split("order_lines", ln, l_rules, lines.columns)
 
-    a = activity.distinct()
-    latest = latest_activity(a).select("activity_id").withColumn("_latest", F.lit(True))
-    a = _flag_known(a, "customer_id", customers, "customer_id", "_known").join(latest, "activity_id", "left")
+    latest = latest_activity(activity).select("activity_id").withColumn("_latest", F.lit(True))
+    a = _flag_known(activity.distinct(), "customer_id", missing("customer_activity", "customer_id", "customers"), "_known")
+    a = a.join(latest, "activity_id", "left")
     a_rules = [
         ("customer_id_known", F.col("_known").isNotNull()),
         ("latest_snapshot", F.col("_latest").isNotNull()),

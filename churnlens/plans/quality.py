@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import baskets, profiling, quality
 from churnlens.plans.context import DEFAULT_AS_OF, ShopContext
-from churnlens.session import fresh_work_path, materialize, work_path
+from churnlens.session import fresh_work_path, materialize, remove_own_path, work_path
 from churnlens.sources.commits import replace_table
 from churnlens.sources.schemas import BASE_TABLES, CUSTOMER_FEATURES
 from churnlens.sources.tables import table_path
@@ -100,7 +100,8 @@ def ingest_base_tables(spark: SparkSession, location: str, output: str | None =
     """
     ctx = ShopContext(spark, location)
     output = output or fresh_work_path(spark, "curated")
-    curated = quality.curate_tables(_tables(ctx, BASE_TABLES))
+    scratch = fresh_work_path(spark, "curation")
+    curated = quality.curate_tables(_tables(ctx, BASE_TABLES), scratch)
     rows = []
     for name in BASE_TABLES:
         kept, held, deduped = curated[name]
@@ -109,6 +110,7 @@ def ingest_base_tables(spark: SparkSession, location: str, output: str | None =
         held_written = materialize(held, table_path(f"{output}/quarantine", name))
         written, quarantined = kept_written.count(), held_written.count()
         rows.append((name, read, read - written - quarantined, written, quarantined))
+    remove_own_path(spark, scratch)
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, duplicates_dropped bigint, rows_written bigint, rows_quarantined bigint"
     )
