@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -98,14 +98,15 @@ class OrderFeedState:
         before = self.log.last()
         folder = self.log.new_folder()
         path = self.log.path(folder)
-        incoming = materialize(latest_per_key(batch.select(*ORDER_COLUMNS), ["order_id"], [F.col("ingested_at").desc()]), f"{path}/incoming")
-        ids = incoming.agg(F.min("order_id").alias("low"), F.max("order_id").alias("high")).first()
-        # Folders are sorted by order, so that the range of ids skips most of what is stored.
-        stored = self._rows("changes", CHANGES_SCHEMA, before.folders).where(F.col("order_id").between(ids.low, ids.high)).select(*ORDER_COLUMNS)
+        incoming, ids = latest_per_key(batch.select(*ORDER_COLUMNS), ["order_id"], [F.col("ingested_at").desc()]), Observation()
+        incoming = materialize(incoming.observe(ids, F.min("order_id").alias("low"), F.max("order_id").alias("high")), f"{path}/incoming")
+        # Files are sorted by order, so that the range of ids skips most of what is stored.
+        stored = self._rows("changes", CHANGES_SCHEMA, before.folders).where(F.col("order_id").between(ids.get["low"], ids.get["high"])).select(*ORDER_COLUMNS)
         old = latest_per_key(stored.join(incoming.select("order_id"), "order_id", "left_semi"), ["order_id"], [F.col("ingested_at").desc()])
-        old = old.toDF(*(f"old_{c}" for c in old.columns))
+        # Most batches replace few orders. Once these are written, their size is known and the incoming orders need no shuffle to meet them.
+        old = materialize(old.toDF(*(f"old_{c}" for c in old.columns)), f"{path}/replaced")
         changes = incoming.join(old, F.col("order_id") == F.col("old_order_id"), "left").where("old_order_id is null or ingested_at > old_ingested_at")
-        changes = materialize(changes.select(*ORDER_COLUMNS, *OLD_COLUMNS).repartitionByRange("order_id").sortWithinPartitions("order_id"), f"{path}/changes")
+        changes = materialize(changes.select(*ORDER_COLUMNS, *OLD_COLUMNS), f"{path}/changes")  # sorted as incoming orders are
         materialize(_differences(changes), f"{path}/days")
         folders = (*before.folders, folder)
         scores = self.spark.createDataFrame([], SCORES_SCHEMA)
@@ -115,7 +116,8 @@ class OrderFeedState:
             scores = rescore(touched, self._customer_totals(days))
         materialize(scores.select(*SCORES_SCHEMA.fieldNames()), f"{path}/scores")
         after = self.log.add(before, folders)
-        remove_own_path(self.spark, f"{path}/incoming")
+        for scratch in ("incoming", "replaced"):
+            remove_own_path(self.spark, f"{path}/{scratch}")
         if len(folders) > self.fold_after:
             self._fold(after)
         return changes

@@ -101,6 +101,20 @@ def test_batches_repeat_and_fold_without_effect(spark):
     assert tables_of(state) == tables_of(want)
 
 
+def test_nothing_odd_breaks_a_batch(spark):
+    """No rows at all, orders without an id, a customer or a value, and an order delivered many times."""
+    state = OrderFeedState(spark, fresh_work_path(spark, "state"))
+    assert state.apply(feed_rows(spark, [])).count() == 0
+    assert state.apply(feed_rows(spark, [(None, 10, D1, "5.00", 1)])).count() == 1
+    assert state.apply(feed_rows(spark, [(1, None, D1, None, 1)] * 50 + [(2, 11, D1, "6.00", 1)])).count() == 2
+    assert state.apply(feed_rows(spark, [(1, 10, D2, "7.00", h) for h in range(2, 9)] + [(2, 11, D1, None, 2)])).count() == 2
+    assert state.apply(feed_rows(spark, [])).count() == 0
+    assert sorted((r.order_id or 0, r.customer_id, r.order_value) for r in state.current_orders().collect()) == [
+        (0, 10, Decimal("5.00")), (1, 10, Decimal("7.00")), (2, 11, None)
+    ]
+    assert {tuple(r) for r in state.daily_revenue().collect()} == {(D1, 1, None, 1), (D2, 1, Decimal("7.00"), 1)}
+
+
 def test_a_stop_at_any_step_leaves_whole_tables(spark, monkeypatch):
     """Stops before each write of a batch: the tables stay as they were, and the repeated batch applies in full."""
     from churnlens.streaming import orders
@@ -110,7 +124,7 @@ def test_a_stop_at_any_step_leaves_whole_tables(spark, monkeypatch):
     whole.apply(feed_rows(spark, first))
     before = tables_of(whole)
     write, create = orders.materialize, CommitLog.add
-    for stop in range(5):
+    for stop in range(6):
         left = [stop]
 
         def stopping(call):
@@ -162,3 +176,24 @@ def test_predictions_are_replaced_in_one_step(spark, monkeypatch):
     with pytest.raises(RuntimeError):
         log.add(old, old.folders)
     assert stored() == ["0.4000"]
+
+
+def plans_of_second_batch(spark, monkeypatch):
+    """How each table of a batch that corrects stored orders is made, by the name of its folder."""
+    from churnlens.streaming import orders
+
+    state, plans, write = OrderFeedState(spark, fresh_work_path(spark, "state")), {}, orders.materialize
+
+    def noted(df, path):
+        plans[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path)
+
+    monkeypatch.setattr(orders, "materialize", noted)
+    for rows in ([(1, 10, D1, "5.00", 1), (2, 11, D1, "6.00", 1)], [(1, 11, D2, "9.00", 3)]):
+        state.apply(feed_rows(spark, rows))
+    return plans
+
+
+def test_incoming_orders_are_not_shuffled_to_meet_those_they_replace(spark, monkeypatch):
+    plan = plans_of_second_batch(spark, monkeypatch)["changes"]
+    assert "BroadcastHashJoin" in plan and "partitioning(" not in plan
