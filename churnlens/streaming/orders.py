@@ -52,19 +52,16 @@ def _summed(days: DataFrame) -> DataFrame:
 
 def _differences(changes: DataFrame) -> DataFrame:
     """What changed orders take from and add to the days of their customers."""
-
-    def days(prefix: str, sign: int) -> DataFrame:
-        value = F.col(f"{prefix}order_value")
-        return changes.where(f"{prefix}order_id is not null").select(
-            F.col(f"{prefix}order_date").alias("order_date"),
-            F.col(f"{prefix}customer_id").alias("customer_id"),
-            F.lit(sign).cast("long").alias("orders"),
-            F.when(value.isNotNull(), sign).otherwise(0).cast("long").alias("valued_orders"),
-            (F.coalesce(value, F.lit(0)) * sign).cast("decimal(20,2)").alias("value"),
-        )
-
-    sums = days("", 1).unionByName(days("old_", -1)).groupBy("order_date", "customer_id")
-    return sums.agg(*(F.sum(c).cast(DAYS_SCHEMA[c].dataType).alias(c) for c in ("orders", "valued_orders", "value")))
+    columns = ("order_id", "order_date", "customer_id", "order_value")
+    versions = f"stack(2, 1, {', '.join(columns)}, -1, {', '.join(f'old_{c}' for c in columns)}) as (sign, {', '.join(columns)})"
+    days = changes.selectExpr(versions).where("order_id is not null").select(
+        "order_date",
+        "customer_id",
+        F.col("sign").alias("orders"),
+        F.when(F.col("order_value").isNotNull(), F.col("sign")).otherwise(0).alias("valued_orders"),
+        (F.coalesce("order_value", F.lit(0)) * F.col("sign")).alias("value"),
+    )
+    return days.groupBy("order_date", "customer_id").agg(*(F.sum(c).cast(DAYS_SCHEMA[c].dataType).alias(c) for c in ("orders", "valued_orders", "value")))
 
 
 class OrderFeedState:

@@ -197,3 +197,7 @@ def plans_of_second_batch(spark, monkeypatch):
 def test_incoming_orders_are_not_shuffled_to_meet_those_they_replace(spark, monkeypatch):
     plan = plans_of_second_batch(spark, monkeypatch)["changes"]
     assert "BroadcastHashJoin" in plan and "partitioning(" not in plan
+
+
+def test_changed_orders_are_scanned_once_for_their_days(spark, monkeypatch):
+    assert plans_of_second_batch(spark, monkeypatch)["days"].count("FileScan") == 1
